@@ -65,9 +65,22 @@ def total_campaigns(cols: list[str] = CAMPAIGN_COLUMNS) -> Column:
     return null_skipping_sum([_num(c) for c in cols]).cast("bigint")
 
 
+def ieee_divide(numerator: Column, denominator: Column) -> Column:
+    """Floating division with IEEE results for a zero denominator (±inf, NaN),
+    as pandas gives, instead of the ANSI error."""
+    num = numerator.cast("double")
+    den = denominator.cast("double")
+    by_zero = (
+        F.when(num > 0, F.lit(float("inf")))
+        .when(num < 0, F.lit(float("-inf")))
+        .when(num == 0, F.lit(float("nan")))
+    )
+    return F.when(den == 0, by_zero).otherwise(F.try_divide(num, den))
+
+
 def per_purchase(numerator: Column, purchases: Column) -> Column:
     """numerator / (purchases + 1); the +1 keeps a customer without purchases defined."""
-    return F.try_divide(numerator.cast("double"), (purchases + F.lit(1)).cast("double"))
+    return ieee_divide(numerator, purchases + F.lit(1))
 
 
 def product_variety(cols: list[str] = SPEND_COLUMNS) -> Column:
