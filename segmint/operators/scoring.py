@@ -92,12 +92,38 @@ class SegmentModel:
         return self.scaler.features
 
     # --- scoring -----------------------------------------------------------------
-    def cluster_of(self, cols: list[Column]) -> Column:
-        """Cluster id of the nearest centre for the given unscaled feature values."""
-        d2 = squared_distances(self.scaler.scaled(cols), self.centroids)
-        idx = nearest_index(d2)
+    def with_cluster(
+        self,
+        df: DataFrame,
+        cols: list[Column],
+        out_col: str,
+        valid: Column | None = None,
+    ) -> DataFrame:
+        """Add the id of the nearest centre for the given unscaled feature values.
+
+        Scaled coordinates, then squared distances, then the argmin are separate
+        projections, so each expression is computed once per row instead of
+        being inlined into every distance and comparison.
+        """
+        n = len(self.features)
+        k = len(self.cluster_ids)
+        coords = {f"__s{i}": c for i, c in enumerate(self.scaler.scaled(cols))}
+        if valid is not None:
+            coords["__valid"] = valid
+        staged = df.withColumns(coords)
+        scaled = [F.col(f"__s{i}") for i in range(n)]
+        staged = staged.withColumns(
+            {f"__d{j}": e for j, e in enumerate(squared_distances(scaled, self.centroids))}
+        )
+        idx = nearest_index([F.col(f"__d{j}") for j in range(k)])
         ids = F.array(*[F.lit(int(c)) for c in self.cluster_ids])
-        return F.element_at(ids, idx + F.lit(1)).cast("int")
+        cluster = F.element_at(ids, idx + F.lit(1)).cast("int")
+        if valid is not None:
+            cluster = F.when(F.col("__valid"), cluster).cast("int")
+        temp = [f"__s{i}" for i in range(n)] + [f"__d{j}" for j in range(k)]
+        if valid is not None:
+            temp.append("__valid")
+        return staged.withColumn(out_col, cluster).drop(*temp)
 
     def name_of(self, cluster: Column, default: str | None) -> Column:
         looked_up = F.try_element_at(int_map(self.names), cluster)
@@ -105,8 +131,7 @@ class SegmentModel:
 
     def label(self, df: DataFrame, cluster_col: str = "Cluster", name_col: str = "Cluster_Name") -> DataFrame:
         """Label every row; null, NaN and infinite features count as 0 for this step only."""
-        cluster = self.cluster_of([finite_or_zero(f) for f in self.features])
-        out = df.withColumn(cluster_col, cluster)
+        out = self.with_cluster(df, [finite_or_zero(f) for f in self.features], cluster_col)
         return out.withColumn(name_col, self.name_of(F.col(cluster_col), "Unknown"))
 
     def predict(
@@ -119,8 +144,7 @@ class SegmentModel:
         valid = F.lit(True)
         for f in self.features:
             valid = valid & is_finite(f)
-        cluster = F.when(valid, self.cluster_of([F.col(f).cast("double") for f in self.features]))
-        out = df.withColumn(cluster_col, cluster.cast("int"))
+        out = self.with_cluster(df, [F.col(f).cast("double") for f in self.features], cluster_col, valid)
         return out.withColumn(name_col, self.name_of(F.col(cluster_col), None))
 
     # --- tables ---------------------------------------------------------------------

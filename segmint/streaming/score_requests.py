@@ -19,7 +19,7 @@ from segmint.operators.features import inference_feature_columns
 from segmint.operators.scoring import SegmentModel
 from segmint.operators.validation import engineered_rules, errors_column, raw_rules
 from segmint.schema import ENGINEERED_FIELD_TYPES, RAW_FIELD_TYPES
-from segmint.sources.json_records import is_json_object, json_fields
+from segmint.sources.json_records import is_json_object, json_text_schema, typed_fields
 
 RESULT_COLUMNS = [
     "request_id",
@@ -33,33 +33,51 @@ RESULT_COLUMNS = [
 
 
 def score_requests(requests: DataFrame, model: SegmentModel) -> DataFrame:
-    """Validate and score a batch or stream of requests (no de-duplication)."""
-    is_raw = F.col("endpoint") == F.lit("/predict-raw")
-    raw = json_fields("payload", RAW_FIELD_TYPES)
-    eng = json_fields("payload", ENGINEERED_FIELD_TYPES)
-    obj = is_json_object("payload")
-    raw_errors = errors_column(raw_rules(), raw)
-    eng_errors = errors_column(engineered_rules(), eng)
-    errors: Column = (
-        F.when(~obj, F.array(F.lit("payload")))
-        .when(is_raw, raw_errors)
-        .otherwise(eng_errors)
-    )
-    typed = requests.select(
+    """Validate and score a batch or stream of requests (no de-duplication).
+
+    Staged projections: parse the body once, type the fields of both record
+    kinds, check the rules and build the scoring-time features, then assign
+    the nearest centre once per row.
+    """
+    fields = {**RAW_FIELD_TYPES, **ENGINEERED_FIELD_TYPES}
+    parsed = requests.select(
         "request_id",
         F.col("received_at").cast("timestamp_ntz").alias("received_at"),
-        F.when(is_raw, F.lit("raw")).otherwise(F.lit("engineered")).alias("mode"),
-        errors.alias("errors"),
+        F.when(F.col("endpoint") == F.lit("/predict-raw"), F.lit("raw")).otherwise(F.lit("engineered")).alias("mode"),
+        F.from_json(F.col("payload"), json_text_schema(fields)).alias("__j"),
+        is_json_object("payload").alias("__obj"),
+    )
+    raw = typed_fields(F.col("__j"), F.col("__obj"), RAW_FIELD_TYPES)
+    eng = typed_fields(F.col("__j"), F.col("__obj"), ENGINEERED_FIELD_TYPES)
+    typed = parsed.select(
+        "request_id",
+        "received_at",
+        "mode",
+        "__obj",
         F.struct(*[v.alias(k) for k, v in raw.items()]).alias("raw"),
         F.struct(*[v.alias(k) for k, v in eng.items()]).alias("eng"),
-    ).withColumn("accepted", F.size("errors") == 0)
+    )
+    raw_values = {k: F.col(f"raw.{k}") for k in RAW_FIELD_TYPES}
+    eng_values = {k: F.col(f"eng.{k}") for k in ENGINEERED_FIELD_TYPES}
+    errors: Column = (
+        F.when(~F.col("__obj"), F.array(F.lit("payload")))
+        .when(F.col("mode") == "raw", errors_column(raw_rules(), raw_values))
+        .otherwise(errors_column(engineered_rules(), eng_values))
+    )
     raw_feats = inference_feature_columns(prefix="raw.")
-    raw_cluster = model.cluster_of([raw_feats[f].cast("double") for f in model.features])
-    eng_cluster = model.cluster_of([F.col(f"eng.{f}").cast("double") for f in model.features])
-    cluster = F.when(
-        F.col("accepted"), F.when(F.col("mode") == "raw", raw_cluster).otherwise(eng_cluster)
-    ).cast("int")
-    scored = typed.withColumn("predicted_cluster", cluster)
+    checked = typed.select(
+        "request_id",
+        "received_at",
+        "mode",
+        errors.alias("errors"),
+        F.struct(*[raw_feats[f].alias(f) for f in model.features]).alias("rf"),
+        "eng",
+    ).withColumn("accepted", F.size("errors") == 0)
+    coords = [
+        F.when(F.col("mode") == "raw", F.col(f"rf.{f}")).otherwise(F.col(f"eng.{f}")).cast("double")
+        for f in model.features
+    ]
+    scored = model.with_cluster(checked, coords, "predicted_cluster", valid=F.col("accepted"))
     scored = scored.withColumn("predicted_cluster_name", model.name_of(F.col("predicted_cluster"), None))
     return scored.select(*RESULT_COLUMNS)
 
