@@ -68,3 +68,125 @@ def kmeans_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "Cluster int, centroid array<double>, size bigint, within_ss double").orderBy(
         F.col("Cluster")
     )
+
+
+def _scaled_training_points(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ScalerModel]:
+    inputs = model_inputs(spark, tables_dir)
+    scaler = fit_robust_scaler(inputs, MODEL_FEATURES)
+    return scaled_inputs(inputs, scaler), scaler
+
+
+def hierarchical_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four clusters by bottom-up merging under ward, average and complete
+    linkage, one row per (customer row, linkage)."""
+    from segmint.operators.hierarchical import LINKAGES, hierarchical_labels
+
+    points, _ = _scaled_training_points(spark, tables_dir)
+    labelled = hierarchical_labels(points, MODEL_FEATURES, k=DEFAULT_K)
+    stacked = F.explode(
+        F.array(*[F.struct(F.lit(link).alias("linkage"), F.col(link).alias("Cluster")) for link in LINKAGES])
+    )
+    return labelled.select("ID", stacked.alias("e")).select("ID", "e.linkage", "e.Cluster")
+
+
+def gmm_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-component Gaussian mixtures with full, tied and diagonal covariance;
+    one row per (customer row, covariance type) with its most probable component."""
+    from segmint.operators.mixtures import COVARIANCE_TYPES, fit_mixture, mixture_labels
+
+    points, _ = _scaled_training_points(spark, tables_dir)
+    points = points.persist()
+    frames = []
+    for cov in COVARIANCE_TYPES:
+        fit = fit_mixture(points, MODEL_FEATURES, k=DEFAULT_K, covariance_type=cov, seed=DEFAULT_SEED)
+        frames.append(
+            mixture_labels(points, MODEL_FEATURES, fit).select(
+                "ID", F.lit(cov).alias("covariance_type"), F.col("Component")
+            )
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def compare_models_job(spark: SparkSession, tables_dir: str, exact_limit: int = 50_000) -> DataFrame:
+    """K-means, hierarchical (three linkages) and Gaussian mixtures (three
+    covariance types) on the same scaled points, scored by silhouette,
+    Davies–Bouldin and Calinski–Harabasz, best silhouette first.
+
+    All labelings share one exact silhouette pass up to `exact_limit` rows;
+    above it each silhouette is the anchor-sample estimate.
+    """
+    from segmint.operators import evaluation
+    from segmint.operators.hierarchical import LINKAGES, hierarchical_labels
+    from segmint.operators.kmeans import assign_clusters
+    from segmint.operators.mixtures import COVARIANCE_TYPES, fit_mixture, mixture_labels
+
+    points, scaler = _scaled_training_points(spark, tables_dir)
+    points = points.persist()
+    fit = fit_kmeans(points, MODEL_FEATURES, k=DEFAULT_K, n_init=DEFAULT_N_INIT, seed=DEFAULT_SEED,
+                     order_by=MODEL_FEATURES.index("Monetary_RFM"))
+    labelled = assign_clusters(points, MODEL_FEATURES, fit.centroids, "kmeans")
+    labelled = hierarchical_labels(labelled, MODEL_FEATURES, k=DEFAULT_K)
+    for cov in COVARIANCE_TYPES:
+        mix = fit_mixture(points, MODEL_FEATURES, k=DEFAULT_K, covariance_type=cov, seed=DEFAULT_SEED)
+        labelled = mixture_labels(labelled, MODEL_FEATURES, mix, out_col=f"gmm_{cov}")
+    labelled = evaluation.with_point_ids(labelled)
+    models = [("KMeans", f"k={DEFAULT_K}, n_init={DEFAULT_N_INIT}", "kmeans")]
+    models += [("Hierarchical", f"linkage={link}", link) for link in LINKAGES]
+    models += [("GMM", f"covariance_type={cov}", f"gmm_{cov}") for cov in COVARIANCE_TYPES]
+    label_cols = [m[2] for m in models]
+    n = labelled.count()
+    if n <= exact_limit:
+        values = evaluation.silhouette_values(labelled, MODEL_FEATURES, label_cols)
+        sil = {r["labeling"]: r["s"] for r in values.groupBy("labeling").agg(F.avg("silhouette").alias("s")).collect()}
+        silhouettes = [sil.get(i) for i in range(len(label_cols))]
+    else:
+        silhouettes = [evaluation.silhouette_estimate(labelled, MODEL_FEATURES, c).silhouette_mean for c in label_cols]
+    rows = []
+    for (model, config, col), s in zip(models, silhouettes):
+        stats = evaluation.cluster_stats(labelled, MODEL_FEATURES, col)
+        db, ch = evaluation.davies_bouldin(stats), evaluation.calinski_harabasz(stats)
+        if s is None or db is None:
+            continue
+        rows.append((model, config, float(s), float(db), float(ch)))
+    points.unpersist()
+    schema = "Model string, Config string, Silhouette_Score double, Davies_Bouldin_Index double, Calinski_Harabasz_Index double"
+    return spark.createDataFrame(rows, schema).orderBy(F.desc("Silhouette_Score"), "Model", "Config")
+
+
+def train_segmentation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the segment model from raw rows: clean, derive features, scale, fit
+    four clusters, label, evaluate, report and project; saves the model bundle,
+    the snapshots and every report table, and returns the segment summary."""
+    from segmint.operators import evaluation, reports
+    from segmint.operators.pca import fit_pca
+    from segmint.sources.tables import write_and_reload, write_table
+
+    featured = featured_customers(spark, tables_dir)
+    inputs = filled_features(featured.select("ID", *MODEL_FEATURES))
+    scaler, fit = fit_segments(inputs)
+    catalog = read_table(spark, tables_dir, "segment_catalog")
+    names = {int(r["Cluster"]): r["Cluster_Name"] for r in catalog.select("Cluster", "Cluster_Name").collect()}
+    k = len(fit.sizes)
+    model = SegmentModel(scaler, list(range(k)), fit.centroids, {c: v for c, v in names.items() if c < k}, k=k)
+    base = table_path(spark, "training_run", tables_dir)
+    model.save(spark, f"{base}/model")
+    labelled = write_and_reload(model.label(featured), f"{base}/named")
+    filled = filled_features(labelled).select(
+        "Cluster", *[c.alias(f) for c, f in zip(scaler.scaled(), MODEL_FEATURES)]
+    )
+    stats = evaluation.cluster_stats(filled, MODEL_FEATURES, "Cluster")
+    estimate = evaluation.silhouette_estimate(filled, MODEL_FEATURES, "Cluster")
+    quality = spark.createDataFrame(
+        [(estimate.silhouette_mean, evaluation.davies_bouldin(stats), evaluation.calinski_harabasz(stats), estimate.approximate)],
+        "Silhouette_Score double, Davies_Bouldin_Index double, Calinski_Harabasz_Index double, approximate boolean",
+    )
+    write_table(quality, f"{base}/quality")
+    for name, frame in reports.insight_reports(labelled, catalog).items():
+        write_table(frame, f"{base}/reports/{name}")
+    pca = fit_pca(filled, MODEL_FEATURES)
+    scores = pca.scores([F.col(f) for f in MODEL_FEATURES])
+    write_table(filled.select("Cluster", *[s.alias(f"PCA{i + 1}") for i, s in enumerate(scores)]), f"{base}/pca_scores")
+    return reports.cluster_summary(labelled)
