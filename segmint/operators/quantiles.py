@@ -16,9 +16,10 @@ Instead, per wanted rank:
    their counts, bounded by `max_candidates` per rank, and the driver walks
    them to the exact rank.
 
-A bracket holding more than `max_candidates` values is narrowed again
-within its bounds, so the driver never receives more than that many values
-per rank.
+A bracket holding more than `max_candidates` distinct values is narrowed
+again within its bounds, so the driver never receives more than about that
+many (value, count) pairs per rank; a value repeated any number of times
+is one pair.
 """
 
 from __future__ import annotations
@@ -116,19 +117,25 @@ def exact_quantiles(
             base = _in_window(x, t.lo, t.hi)
             aggs.append(F.count_if(base & (x < F.lit(a))).alias(f"l{k}"))
             aggs.append(F.count_if(base & (x <= F.lit(b))).alias(f"u{k}"))
+            inside = F.when(base & (x >= F.lit(a)) & (x <= F.lit(b)), x)
+            aggs.append(F.approx_count_distinct(inside, 0.05).alias(f"d{k}"))
         proof = data.agg(*aggs).first()
         still = []
         for k, t in enumerate(pending):
             a, b = proposals[id(t)]
             lower, upper = int(proof[f"l{k}"]), int(proof[f"u{k}"])
             local_rank = t.rank - t.below
+            distinct = None
             if lower <= local_rank < upper:
                 t.below += lower
                 t.inside = upper - lower
                 t.lo, t.hi = a, b
+                distinct = int(proof[f"d{k}"])
             else:
                 t.slack *= 4
-            if t.inside <= max_candidates:
+            # The gather collects (value, count) pairs, so distinct values bound it.
+            few_values = distinct is not None and (a == b or distinct <= max_candidates // 2)
+            if t.inside <= max_candidates or few_values:
                 ready.append(t)
             else:
                 still.append(t)

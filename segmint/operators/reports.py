@@ -15,7 +15,10 @@ from segmint.functions.columns import rnd
 from segmint.operators.quantiles import quantiles
 from segmint.schema import EDUCATION_ORDER, MARITAL_ORDER, MODEL_FEATURES
 
-_ALL = Window.partitionBy()
+
+def _whole() -> Window:
+    """A window over all (already aggregated) rows."""
+    return Window.partitionBy()
 
 
 def persona_table(catalog: DataFrame) -> DataFrame:
@@ -32,7 +35,7 @@ def cluster_share(labelled: DataFrame, cluster_col: str = "Cluster") -> DataFram
     return counts.select(
         F.col(cluster_col).cast("int").alias(cluster_col),
         "rows",
-        (F.col("rows") / F.sum("rows").over(_ALL)).alias("share"),
+        (F.col("rows") / F.sum("rows").over(_whole())).alias("share"),
     ).orderBy(cluster_col)
 
 
@@ -56,8 +59,8 @@ def revenue_contribution(labelled: DataFrame, id_col: str = "ID") -> DataFrame:
         "Cluster_Name",
         "Customers",
         "Total_Revenue",
-        rnd(F.lit(100.0) * F.col("Customers") / F.sum("Customers").over(_ALL), 2).alias("Customer_Pct"),
-        rnd(F.lit(100.0) * F.col("Total_Revenue") / F.sum("Total_Revenue").over(_ALL), 2).alias("Revenue_Pct"),
+        rnd(F.lit(100.0) * F.col("Customers") / F.sum("Customers").over(_whole()), 2).alias("Customer_Pct"),
+        rnd(F.lit(100.0) * F.col("Total_Revenue") / F.sum("Total_Revenue").over(_whole()), 2).alias("Revenue_Pct"),
     ).orderBy(F.desc("Revenue_Pct"), "Cluster_Name")
 
 
@@ -154,7 +157,7 @@ def cluster_summary(labelled: DataFrame, id_col: str = "ID") -> DataFrame:
         "Cluster_Name",
         "Customers",
         *means.keys(),
-        rnd(F.lit(100.0) * F.col("Customers") / F.sum("_rows").over(_ALL), 2).alias("Customer_Pct"),
+        rnd(F.lit(100.0) * F.col("Customers") / F.sum("_rows").over(_whole()), 2).alias("Customer_Pct"),
     ).orderBy(F.desc("Customers"), "Cluster")
 
 
@@ -210,8 +213,8 @@ def normalized_profile(labelled: DataFrame, features: list[str] = MODEL_FEATURES
     cols = []
     for c in features:
         m = F.col(c)
-        sd = F.stddev_samp(m).over(_ALL)
-        cols.append(F.try_divide(m - F.avg(m).over(_ALL), F.when(sd != 0, sd)).alias(c))
+        sd = F.stddev_samp(m).over(_whole())
+        cols.append(F.try_divide(m - F.avg(m).over(_whole()), F.when(sd != 0, sd)).alias(c))
     return means.select("Cluster_Name", *cols).orderBy("Cluster_Name")
 
 
