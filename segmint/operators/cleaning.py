@@ -170,7 +170,8 @@ def run_cleaning(raw: DataFrame, exact: bool = True, id_col: str = "ID") -> Clea
     The rows left after dropping lost IDs, and the de-duplicated rows, are
     persisted while their statistics are fitted, so each is computed once.
     """
-    parsed = parse_datetime(raw, "Dt_Customer")
+    # Only the modelling columns are read, so free text never enters the cache or the shuffle.
+    parsed = parse_datetime(raw.select(*CLEAN_COLUMNS), "Dt_Customer")
     kept = nan_to_null_columns(drop_corrupted_ids(parsed, id_col)).persist()
     median = fit_median(kept, "Income", exact=exact)
     imputed = impute_median(kept, median).select(*CLEAN_COLUMNS)
