@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmint.llm import byte_bpe, exact_dedup, warc
+from segmint.llm import byte_bpe, exact_dedup, secrets, sharding, token_counts, warc
 from segmint.llm.staging import shared_path
 from segmint.sources.tables import read_table
 
@@ -41,3 +41,36 @@ def archive_pages_job(spark: SparkSession, tables: str) -> DataFrame:
     path = shared_path(pages, "warc")
     warc.write_archives(pages, path)
     return warc.read_archives(spark, path).drop("payload", "url")
+
+
+def find_secrets_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets in every document: counts by kind and all spans."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, tokenizer_file("byte_bpe_50k.tiktoken")).select("doc_id", "secrets")
+    of_kind = {kind: F.filter("secrets", lambda s, kind=kind: s["kind"] == kind) for kind in secrets.KINDS}
+    base = F.filter("secrets", lambda s: s["kind"].isin(secrets.BASE_KINDS))
+    return found.select(
+        "doc_id",
+        *[F.size(spans).cast("long").alias(f"n_{kind}") for kind, spans in of_kind.items()],
+        F.sha2(secrets.joined(base), 256).alias("base_sha256"),
+        secrets.joined(F.col("secrets")).alias("spans"),
+    )
+
+
+def shard_documents_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Deal all documents to 16 shards of near equal bytes, alike in language, source and length."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    shards = sharding.kd_shards(
+        read_table(spark, tables, "documents"),
+        size=F.octet_length(text) + 1,
+        dimensions={"lang": sharding.text_order(F.col("lang")), "source": sharding.text_order(F.col("source")), "length": F.octet_length(text)},
+        depth=4,
+        keep={"text_crc32": F.crc32(text.cast("binary"))},
+    )
+    return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def count_tokens_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 2048 tokens."""
+    counts = token_counts.count_tokens(read_table(spark, tables, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
