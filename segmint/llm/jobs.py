@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmint.llm import byte_bpe, exact_dedup, secrets, sharding, token_counts, warc
+from segmint.llm import byte_bpe, decontamination, exact_dedup, quality, secrets, sharding, token_counts, warc
 from segmint.llm.staging import shared_path
 from segmint.sources.tables import read_table
 
@@ -47,12 +47,14 @@ def find_secrets_job(spark: SparkSession, tables: str) -> DataFrame:
     """Secrets in every document: counts by kind and all spans."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     found = secrets.find_secrets(docs, tokenizer_file("byte_bpe_50k.tiktoken")).select("doc_id", "secrets")
-    of_kind = {kind: F.filter("secrets", lambda s, kind=kind: s["kind"] == kind) for kind in secrets.KINDS}
-    base = F.filter("secrets", lambda s: s["kind"].isin(secrets.BASE_KINDS))
+
+    def spans_of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
     return found.select(
         "doc_id",
-        *[F.size(spans).cast("long").alias(f"n_{kind}") for kind, spans in of_kind.items()],
-        F.sha2(secrets.joined(base), 256).alias("base_sha256"),
+        *[F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.KINDS],
+        F.sha2(secrets.joined(spans_of(*secrets.BASE_KINDS)), 256).alias("base_sha256"),
         secrets.joined(F.col("secrets")).alias("spans"),
     )
 
@@ -74,3 +76,13 @@ def count_tokens_job(spark: SparkSession, tables: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 2048 tokens."""
     counts = token_counts.count_tokens(read_table(spark, tables, "documents"), tokenizer_file("word_bpe_49k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def classify_quality_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Perplexity of every document under a model of the trusted ones, and whether it is accepted."""
+    return quality.classify_quality(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
+
+
+def benchmark_contamination_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents hold which benchmark items, and how much of each."""
+    return decontamination.find_contamination(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))

@@ -101,7 +101,7 @@ def kd_shards(docs: DataFrame, size: Column, dimensions: dict[str, Column], targ
         value = F.element_at(F.array(*names), _by_node(widest) + 1)
         key = F.shiftleft(value, BITS).bitwiseOR(F.col("tie"))
         cuts = _median_cuts(rows, key, [ranges[i]["bytes"] if i in ranges else 0 for i in range(nodes)])
-        rows = rows.withColumn("node", F.col("node") * 2 + (key >= _by_node(cuts)).cast("int"))
+        rows = staged(rows.withColumn("node", F.col("node") * 2 + (key >= _by_node(cuts)).cast("int")), "tree-level")
 
     runs = min(MAX_RUNS, max(1, spans["rows"] // 2**depth // ROWS_PER_RUN))
     placed = rows.select("doc_id", "size", *(keep or {}), F.col("node").alias("shard"), F.pmod("tie", F.lit(runs)).alias("run"))
