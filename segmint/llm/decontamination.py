@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmint.llm.staging import staged
-from segmint.llm.text_arrays import Words, find_words, text_blocks
+from segmint.llm.text_arrays import Words, find_words, summed_over_words, text_blocks
 
 FEATURE_BITS = 13
 LATENT = 48
@@ -72,37 +72,6 @@ def _passages(words: Words, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return text, first, _unit(_spread(np.add.reduceat(weights[_features(words)], first, axis=0), text, ahead=True))
 
 
-def _summed(docs: DataFrame, measure, shape: tuple[int, int]) -> np.ndarray:
-    """Sum over all texts of the array that `measure` adds to; tasks' arrays meet in blocks of rows."""
-    rows = max(1, shape[0] // 16)
-
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for batch in batches:
-            for _, data, bounds in text_blocks(batch.column(0)):
-                words = find_words(data, bounds, lower=True)
-                if len(words.starts):
-                    measure(words, total)
-        if total.any():
-            blocks = [total[i : i + rows].astype(np.float32).tobytes() for i in range(0, shape[0], rows)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array(blocks, pa.binary())], ["block", "part"])
-
-    def join(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in parts:
-            for block, part in zip(batch.column(0).to_pylist(), batch.column(1)):
-                totals[block] = totals.get(block, 0) + np.frombuffer(part.as_buffer(), np.float32).astype(np.float64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(totals, pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], ["block", "part"]
-        )
-
-    parts = docs.select("text").mapInArrow(per_task, "block int, part binary").repartition("block").mapInArrow(join, "block int, part binary")
-    total = np.zeros(shape)
-    for row in parts.toLocalIterator():
-        total[row.block * rows : (row.block + 1) * rows] = np.frombuffer(row.part).reshape(-1, shape[1])
-    return total
-
-
 def latent_weights(docs: DataFrame, seed: int = 7) -> np.ndarray:
     """A row for each hashed word: its weight times its place in the latent space of all passages."""
     features = 1 << FEATURE_BITS
@@ -110,7 +79,7 @@ def latent_weights(docs: DataFrame, seed: int = 7) -> np.ndarray:
     def count(words: Words, total: np.ndarray) -> None:
         total[:, 0] += np.bincount(_features(words), minlength=features)
 
-    counts = _summed(docs, count, (features, 1))
+    counts = summed_over_words(docs, count, (features, 1))
     idf = np.maximum(np.log(max(1.0, counts.sum()) / np.maximum(counts, 1)) - COMMON, 0)
     random = np.random.default_rng(seed).standard_normal((features, LATENT))
     probe = (idf * random).astype(np.float32)
@@ -122,7 +91,7 @@ def latent_weights(docs: DataFrame, seed: int = 7) -> np.ndarray:
         for k in range(LATENT):
             total[:, k] += np.bincount(found, weights=per_word[:, k], minlength=features)
 
-    sketched = idf * _summed(docs, sketch, (features, LATENT))
+    sketched = idf * summed_over_words(docs, sketch, (features, LATENT))
     basis, _ = np.linalg.qr(sketched)
     spread = basis.T @ sketched @ np.linalg.pinv(basis.T @ random)
     values, turn = np.linalg.eigh((spread + spread.T) / 2)

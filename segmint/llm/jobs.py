@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmint.llm import byte_bpe, decontamination, exact_dedup, quality, secrets, sharding, token_counts, warc
+from segmint.llm import byte_bpe, decontamination, exact_dedup, near_duplicates, quality, secrets, sharding, token_counts, warc
 from segmint.llm.staging import shared_path
 from segmint.sources.tables import read_table
 
@@ -86,3 +86,8 @@ def classify_quality_job(spark: SparkSession, tables: str) -> DataFrame:
 def benchmark_contamination_job(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents hold which benchmark items, and how much of each."""
     return decontamination.find_contamination(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def near_duplicates_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return near_duplicates.near_duplicates(read_table(spark, tables, "documents"))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 #: The bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = np.zeros(256, bool)
@@ -88,3 +89,34 @@ def per_text_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of the words' values for each text."""
     sums = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
     return sums[bounds[1:]] - sums[bounds[:-1]]
+
+
+def summed_over_words(docs: DataFrame, measure: Callable[[Words, np.ndarray], None], shape: tuple[int, int]) -> np.ndarray:
+    """Sum over all texts of the array that `measure` adds to; tasks' arrays meet in blocks of rows."""
+    rows = max(1, shape[0] // 16)
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            for _, data, bounds in text_blocks(batch.column(0)):
+                words = find_words(data, bounds, lower=True)
+                if len(words.starts):
+                    measure(words, total)
+        if total.any():
+            blocks = [total[i : i + rows].astype(np.float32).tobytes() for i in range(0, shape[0], rows)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array(blocks, pa.binary())], ["block", "part"])
+
+    def join(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in parts:
+            for block, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+                totals[block] = totals.get(block, 0) + np.frombuffer(part.as_buffer(), np.float32).astype(np.float64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(totals, pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], ["block", "part"]
+        )
+
+    parts = docs.select("text").mapInArrow(per_task, "block int, part binary").repartition("block").mapInArrow(join, "block int, part binary")
+    total = np.zeros(shape)
+    for row in parts.toLocalIterator():
+        total[row.block * rows : (row.block + 1) * rows] = np.frombuffer(row.part).reshape(-1, shape[1])
+    return total
