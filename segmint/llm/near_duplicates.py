@@ -98,9 +98,17 @@ def _all_shingles(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, shingles array<long>")
 
 
-def _similar(a: Column, b: Column) -> Column:
-    shared = F.size(F.array_intersect(a, b))
-    return 100 * shared >= PERCENT * (F.size(a) + F.size(b) - shared)
+def _enough(shared: Column, size_a: Column, size_b: Column) -> Column:
+    return 100 * shared >= PERCENT * (size_a + size_b - shared)
+
+
+def _may_link(a: str, b: str) -> Column:
+    """Whether two entries of a list can be the first common shingle of linked documents.
+
+    Then all they share comes from there on, in the common order of shingles.
+    """
+    left = F.least(F.col(f"{a}.size") - F.col(f"{a}.place"), F.col(f"{b}.size") - F.col(f"{b}.place"))
+    return _enough(left, F.col(f"{a}.size"), F.col(f"{b}.size"))
 
 
 def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -108,7 +116,8 @@ def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = staged(_all_shingles(docs.join(wanted, "doc_id", "left_semi")), "shingle-sets")
     left, right = sets.toDF("a", "of_a"), sets.toDF("b", "of_b")
-    return staged(pairs.join(left, "a").join(right, "b").filter(_similar(F.col("of_a"), F.col("of_b"))).select("a", "b"), "links")
+    shared = F.size(F.array_intersect("of_a", "of_b"))
+    return staged(pairs.join(left, "a").join(right, "b").filter(_enough(shared, F.size("of_a"), F.size("of_b"))).select("a", "b"), "links")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -129,23 +138,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = sets.filter("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("class_id"))
     classes = staged(classes, "shingle-classes")
     first = sets.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    entries = first.select(F.explode("rare").alias("shingle"), "doc_id", "n_shingles")
-    shared = entries.groupBy("shingle").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    entries = first.select("n_shingles", "doc_id", F.posexplode("rare").alias("place", "shingle"))
+    entries = entries.select("shingle", F.struct("doc_id", F.col("n_shingles").alias("size"), "place").alias("entry"))
+    shared = entries.groupBy("shingle").agg(F.min("entry").alias("head"), F.count("*").alias("n")).filter("n > 1").drop("n")
     entries = staged(entries.join(shared, "shingle"), "shared-shingles")
 
     # Every list links its documents to its first one. That connects most groups.
-    heads = staged(entries.filter("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct(), "head-pairs")
+    heads = entries.filter((F.col("entry.doc_id") != F.col("head.doc_id")) & _may_link("entry", "head"))
+    heads = staged(heads.select(F.col("head.doc_id").alias("a"), F.col("entry.doc_id").alias("b")).distinct(), "head-pairs")
     links = _linked(heads, docs)
     roots = connected_components(links)
 
-    # What is still apart in a list is compared pair by pair, if the sizes allow a link.
-    placed = entries.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-    placed = staged(placed.select("shingle", "doc_id", "n_shingles", "root"), "placed-shingles")
+    # What is still apart in a list is compared pair by pair, where a link is possible.
+    placed = entries.select("shingle", "entry", F.col("entry.doc_id").alias("node")).join(roots, "node", "left")
+    placed = staged(placed.select("shingle", "entry", F.coalesce("root", "node").alias("root")), "placed-shingles")
     mixed = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
     apart = placed.join(mixed.select("shingle"), "shingle", "left_semi")
-    one, other = apart.toDF("shingle", "a", "size_a", "root_a"), apart.toDF("shingle", "b", "size_b", "root_b")
-    fits = (100 * F.least("size_a", "size_b") >= PERCENT * F.greatest("size_a", "size_b")) & (F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b"))
-    pairs = one.join(other, "shingle").filter(fits).select("a", "b").distinct().join(heads, ["a", "b"], "left_anti")
+    one, other = apart.toDF("shingle", "one", "root_a"), apart.toDF("shingle", "other", "root_b")
+    possible = (F.col("one.doc_id") < F.col("other.doc_id")) & (F.col("root_a") != F.col("root_b")) & _may_link("one", "other")
+    pairs = one.join(other, "shingle").filter(possible).select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b"))
+    pairs = pairs.distinct().join(heads, ["a", "b"], "left_anti")
     links = links.unionByName(_linked(staged(pairs, "other-pairs"), docs))
 
     roots = connected_components(links).withColumnRenamed("node", "class_id")
