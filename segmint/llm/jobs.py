@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmint.llm import byte_bpe, decontamination, exact_dedup, near_duplicates, quality, secrets, sharding, token_counts, warc
+from segmint.llm import byte_bpe, decontamination, exact_dedup, near_duplicates, quality, repeats, secrets, sharding, token_counts, warc
 from segmint.llm.staging import shared_path
 from segmint.sources.tables import read_table
 
@@ -91,3 +91,12 @@ def benchmark_contamination_job(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return near_duplicates.near_duplicates(read_table(spark, tables, "documents"))
+
+
+def remove_repeats_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Cut strings of 50 bytes or more that an earlier document has: sizes, spans and a digest of what remains."""
+    cut = repeats.remove_repeats(read_table(spark, tables, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
