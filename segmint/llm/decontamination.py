@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmint.llm.staging import staged
+from segmint.llm.staging import id_list, staged
 from segmint.llm.text_arrays import Words, find_words, summed_over_words, text_blocks
 
 FEATURE_BITS = 13
@@ -174,4 +174,4 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """`docs` without the documents that hold a benchmark item."""
-    return docs.join(find_contamination(docs, benchmark), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(id_list(find_contamination(docs, benchmark).select("doc_id")), "doc_id", "left_anti").select(docs.columns)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmint.llm.components import connected_components
-from segmint.llm.staging import staged
+from segmint.llm.staging import id_list, staged
 from segmint.llm.text_arrays import Words, find_words, mix, summed_over_words, text_blocks
 
 SHINGLE_WORDS = 5
@@ -113,8 +113,8 @@ def _may_link(a: str, b: str) -> Column:
 
 def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets overlap enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = staged(_all_shingles(docs.join(wanted, "doc_id", "left_semi")), "shingle-sets")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    sets = staged(_all_shingles(docs.join(id_list(wanted), "doc_id", "left_semi")), "shingle-sets")
     left, right = sets.toDF("a", "of_a"), sets.toDF("b", "of_b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return staged(pairs.join(left, "a").join(right, "b").filter(_enough(shared, F.size("of_a"), F.size("of_b"))).select("a", "b"), "links")
@@ -168,4 +168,4 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """`docs` with only the smallest id of each group of near duplicates."""
     copies = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(id_list(copies), "doc_id", "left_anti").select(docs.columns)

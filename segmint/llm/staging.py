@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from segmint.session import checkpoint_dir
 
@@ -23,3 +24,17 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     path = shared_path(df, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Ids that are broadcast rather than shuffled with the texts they select.
+BROADCAST_IDS = 1_000_000
+
+
+def id_list(ids: DataFrame) -> DataFrame:
+    """`ids`, a table of single ids, made ready to select rows of a table of texts.
+
+    Up to BROADCAST_IDS of them are broadcast, so the texts stay where they are. More
+    are joined by a shuffle.
+    """
+    ids = staged(ids.distinct(), "ids")
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
