@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from segmint.functions.columns import col_of
 
 # ISO date, optionally followed by one space and a time of day.
-ISO_TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?$"
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 # ISO date, optionally followed by a midnight time, as the request rules accept.
-ISO_DATE_OR_MIDNIGHT_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?: (00):(00):(00))?$"
+ISO_DATE_OR_MIDNIGHT_PATTERN = r"^\d{4}-\d{2}-\d{2}( 00:00:00)?\z"
 
 
 def trim_whitespace(c: str | Column) -> Column:
@@ -20,22 +20,8 @@ def trim_whitespace(c: str | Column) -> Column:
     return F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", "")
 
 
-def _timestamp_from_parts(text: Column, pattern: str) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i)
-
-    hour = F.when(part(4) == "", F.lit("0")).otherwise(part(4))
-    minute = F.when(part(5) == "", F.lit("0")).otherwise(part(5))
-    second = F.when(part(6) == "", F.lit("0")).otherwise(part(6))
-    built = F.try_make_timestamp_ntz(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        hour.cast("int"),
-        minute.cast("int"),
-        second.cast("decimal(16,6)"),
-    )
-    return F.when(text.rlike(pattern), built).otherwise(F.lit(None).cast("timestamp_ntz"))
+def _timestamp_of_form(text: Column, pattern: str) -> Column:
+    return F.when(text.rlike(pattern), text).try_cast("timestamp_ntz")
 
 
 def parse_iso_timestamp(c: str | Column) -> Column:
@@ -47,14 +33,14 @@ def parse_iso_timestamp(c: str | Column) -> Column:
     format is explicit rather than guessed, so `04-09-2012` is never read
     month-first or day-first by accident.
     """
-    return _timestamp_from_parts(trim_whitespace(c), ISO_TIMESTAMP_PATTERN)
+    return _timestamp_of_form(trim_whitespace(c), ISO_TIMESTAMP_PATTERN)
 
 
 def is_iso_request_date(c: str | Column) -> Column:
     """True for text that is exactly a real `YYYY-MM-DD`, optionally ` 00:00:00`."""
     text = col_of(c)
     return F.coalesce(
-        _timestamp_from_parts(text, ISO_DATE_OR_MIDNIGHT_PATTERN).isNotNull(), F.lit(False)
+        _timestamp_of_form(text, ISO_DATE_OR_MIDNIGHT_PATTERN).isNotNull(), F.lit(False)
     )
 
 

@@ -51,7 +51,10 @@ def cluster_profile_means(
 
 
 def revenue_contribution(labelled: DataFrame, id_col: str = "ID") -> DataFrame:
-    """Customers (non-null IDs), total spend and both shares per segment name."""
+    """Customers (non-null IDs), total spend and both shares per segment name.
+
+    A share of a zero total is null.
+    """
     g = labelled.groupBy("Cluster_Name").agg(
         F.count(id_col).alias("Customers"), F.sum("Total_Spend").alias("Total_Revenue")
     )
@@ -59,8 +62,8 @@ def revenue_contribution(labelled: DataFrame, id_col: str = "ID") -> DataFrame:
         "Cluster_Name",
         "Customers",
         "Total_Revenue",
-        rnd(F.lit(100.0) * F.col("Customers") / F.sum("Customers").over(_whole()), 2).alias("Customer_Pct"),
-        rnd(F.lit(100.0) * F.col("Total_Revenue") / F.sum("Total_Revenue").over(_whole()), 2).alias("Revenue_Pct"),
+        rnd(F.try_divide(F.lit(100.0) * F.col("Customers"), F.sum("Customers").over(_whole())), 2).alias("Customer_Pct"),
+        rnd(F.try_divide(F.lit(100.0) * F.col("Total_Revenue"), F.sum("Total_Revenue").over(_whole())), 2).alias("Revenue_Pct"),
     ).orderBy(F.desc("Revenue_Pct"), "Cluster_Name")
 
 

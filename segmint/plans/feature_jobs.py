@@ -68,14 +68,14 @@ def education_group_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def featured_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean, derive features and write the featured snapshot; returns the written copy."""
+    """Cleaned customer rows with their derived features."""
     cleaned, _ = cleaned_customers(spark, tables_dir)
-    featured = feat.engineer_customer_features(cleaned, as_of=DEFAULT_AS_OF)
-    return write_and_reload(featured, table_path(spark, "featured", tables_dir))
+    return feat.engineer_customer_features(cleaned, as_of=DEFAULT_AS_OF)
 
 
 def engineer_customer_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return featured_customers(spark, tables_dir)
+    """The featured rows, also written as the featured snapshot."""
+    return write_and_reload(featured_customers(spark, tables_dir), table_path(spark, "featured", tables_dir))
 
 
 def feature_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,16 +26,15 @@ def saved_model(spark: SparkSession, tables_dir: str) -> SegmentModel:
 
 
 def labelled_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Featured rows with Cluster and Cluster_Name (named snapshot, written copy)."""
-    model = saved_model(spark, tables_dir)
-    featured = featured_customers(spark, tables_dir)
-    labelled = model.label(featured)
-    write_table(labelled.drop("Cluster_Name"), table_path(spark, "clustered", tables_dir))
-    return write_and_reload(labelled, table_path(spark, "named", tables_dir))
+    """Featured rows with Cluster and Cluster_Name."""
+    return saved_model(spark, tables_dir).label(featured_customers(spark, tables_dir))
 
 
 def label_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return labelled_customers(spark, tables_dir)
+    """The labelled rows, also written as the named snapshot and, without names, as the clustered one."""
+    labelled = write_and_reload(labelled_customers(spark, tables_dir), table_path(spark, "named", tables_dir))
+    write_table(labelled.drop("Cluster_Name"), table_path(spark, "clustered", tables_dir))
+    return labelled
 
 
 def persona_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:

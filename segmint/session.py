@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -49,8 +50,12 @@ def output_dir(spark: SparkSession) -> str:
 
 
 def table_path(spark: SparkSession, name: str, source: str | None = None) -> str:
-    """A stable folder for table `name`; `source` keys it to the input it came from."""
+    """A fresh folder for table `name`; part of its name is keyed to the input `source`.
+
+    No two calls share a folder, so a later job never replaces files that an earlier
+    job's result still reads.
+    """
     suffix = ""
     if source is not None:
         suffix = "-" + hashlib.sha1(source.encode()).hexdigest()[:10]
-    return f"{output_dir(spark)}/{name}{suffix}"
+    return f"{output_dir(spark)}/{name}{suffix}/{uuid.uuid4().hex}"

@@ -3,21 +3,23 @@
 Requests are read as a file stream in arrival order. Each body is validated
 against the rule set of its endpoint (raw records for `/predict-raw`,
 engineered records otherwise) and scored with the model inlined as literals,
-so the per-request work is one stateless projection. Redelivered requests
-(same id, same arrival time) are dropped with `dropDuplicatesWithinWatermark`,
-whose state is bounded by the watermark. Results are appended to a Parquet
-table; the checkpoint makes a restart after a stop neither lose nor repeat
-rows.
+so the per-request work is one stateless projection. Every request id is
+scored once, however late or often it arrives, so the ids seen are kept as state
+without a time limit. Results are appended to a Parquet table; the checkpoint
+makes a restart after a stop neither lose nor repeat rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.operators.features import inference_feature_columns
 from segmint.operators.scoring import SegmentModel
-from segmint.operators.validation import engineered_rules, errors_column, raw_rules
+from segmint.operators.validation import engineered_rules, errors_column, is_finite, raw_rules
 from segmint.schema import ENGINEERED_FIELD_TYPES, RAW_FIELD_TYPES
 from segmint.sources.json_records import is_json_object, json_text_schema, typed_fields
 
@@ -77,7 +79,7 @@ def score_requests(requests: DataFrame, model: SegmentModel) -> DataFrame:
         F.when(F.col("mode") == "raw", F.col(f"rf.{f}")).otherwise(F.col(f"eng.{f}")).cast("double")
         for f in model.features
     ]
-    scored = model.with_cluster(checked, coords, "predicted_cluster", valid=F.col("accepted"))
+    scored = model.with_cluster(checked, coords, "predicted_cluster", valid=reduce(and_, map(is_finite, coords), F.col("accepted")))
     scored = scored.withColumn("predicted_cluster_name", model.name_of(F.col("predicted_cluster"), None))
     return scored.select(*RESULT_COLUMNS)
 
@@ -89,7 +91,6 @@ def run_request_stream(
     model: SegmentModel,
     output_path: str,
     checkpoint_path: str,
-    watermark: str = "1 hour",
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Process every request available now, appending results to `output_path`."""
@@ -97,9 +98,8 @@ def run_request_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_path)
-    deduped = stream.withWatermark("received_at", watermark).dropDuplicatesWithinWatermark(["request_id"])
     query = (
-        score_requests(deduped, model)
+        score_requests(stream.dropDuplicates(["request_id"]), model)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_path)
@@ -110,7 +110,7 @@ def run_request_stream(
 
 
 REQUEST_SCHEMA = (
-    "request_id bigint, received_at timestamp, sent_at timestamp, client_id string, "
+    "request_id bigint, received_at timestamp_ntz, sent_at timestamp_ntz, client_id string, "
     "endpoint string, mode string, payload string"
 )
 
@@ -126,7 +126,12 @@ def stream_source_path(location: str) -> str:
 
 def score_request_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the request table through validation and scoring; returns the
-    appended result table (one row per distinct request id)."""
+    appended result table (one row per distinct request id).
+
+    Each run has a checkpoint of its own, so a changed model or a replaced request
+    file is scored afresh. To continue a stopped run, call `run_request_stream`
+    with its checkpoint again.
+    """
     from segmint.plans.segment_jobs import saved_model
     from segmint.session import table_path
     from segmint.sources.tables import table_location
