@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Lazily built states, and remembered pieces, per task before they are forgotten and rebuilt.
-MAX_STATES = 400_000
-MAX_PIECES = 500_000
+MAX_STATES = 120_000
+MAX_PIECES = 200_000
 #: Tokens joined before their bytes go through the UTF-8 decoder.
 DECODE_BLOCK = 4096
 
