@@ -11,6 +11,7 @@ end, where its answer stands, is present too.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,29 +35,35 @@ ANSWER_WORDS = 8
 ANSWER_SHARE = 0.5
 #: Benchmark passages compared at a time, which bounds what is broadcast.
 PASSAGES_AT_ONCE = 20_000
+#: Candidates screened at a time, and 64-bit words of the sets they are screened with.
+PAIRS_AT_ONCE = 65_536
+SET_WORDS = 16
 
 
 def _features(words: Words) -> np.ndarray:
     return (words.hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
 
 
-def _steps(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Text and first word of every step."""
+def _steps(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text and first word of every step, and its STEP features in columns; one past the last feature stands for no word."""
     sizes = -(-np.diff(words.bounds) // STEP)
     text = np.repeat(np.arange(len(sizes)), sizes)
     place = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return text, words.bounds[:-1][text] + STEP * place
+    first = words.bounds[:-1][text] + STEP * place
+    found = np.append(_features(words), 1 << FEATURE_BITS)
+    at = first + np.arange(STEP)[:, None]
+    return text, first, found[np.where(at < words.bounds[1:][text], at, len(found) - 1)]
 
 
 def _spread(steps: np.ndarray, text: np.ndarray, ahead: bool) -> np.ndarray:
     """Sum of each step's row and those of the next (or previous) steps of its passage, within its text."""
     total = steps.copy()
     for k in range(1, STEPS):
-        same = text[k:] == text[:-k]
+        same = (text[k:] == text[:-k])[:, None]
         if ahead:
-            total[:-k][same] += steps[k:][same]
+            total[:-k] += steps[k:] * same
         else:
-            total[k:][same] += steps[:-k][same]
+            total[k:] += steps[:-k] * same
     return total
 
 
@@ -64,16 +71,20 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
-def _passages(words: Words, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, first word and unit vector of every passage; `weights` has a row for each feature."""
-    text, first = _steps(words)
-    if not len(first):
-        return text, first, np.zeros((0, weights.shape[1]), np.float32)
-    return text, first, _unit(_spread(np.add.reduceat(weights[_features(words)], first, axis=0), text, ahead=True))
+def _passages(text: np.ndarray, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Unit vector of the passage that begins with each step; `weights` has a row for each feature and one for no word."""
+    steps = weights[features[0]]
+    for column in features[1:]:
+        steps += weights.take(column, axis=0)
+    return _unit(_spread(steps, text, ahead=True))
+
+
+def _with_no_word(weights: np.ndarray) -> np.ndarray:
+    return np.vstack([weights, np.zeros(weights.shape[1])]).astype(np.float32)
 
 
 def latent_weights(docs: DataFrame, seed: int = 7) -> np.ndarray:
-    """A row for each hashed word: its weight times its place in the latent space of all passages."""
+    """A row for each hashed word: its weight times its place in the latent space of all passages. The last is for no word."""
     features = 1 << FEATURE_BITS
 
     def count(words: Words, total: np.ndarray) -> None:
@@ -82,21 +93,77 @@ def latent_weights(docs: DataFrame, seed: int = 7) -> np.ndarray:
     counts = summed_over_words(docs, count, (features, 1))
     idf = np.maximum(np.log(max(1.0, counts.sum()) / np.maximum(counts, 1)) - COMMON, 0)
     random = np.random.default_rng(seed).standard_normal((features, LATENT))
-    probe = (idf * random).astype(np.float32)
+    probe = _with_no_word(idf * random)
 
     def sketch(words: Words, total: np.ndarray) -> None:
-        text, first, vectors = _passages(words, probe)
-        per_word = np.repeat(_spread(vectors, text, ahead=False), np.diff(np.append(first, len(words.starts))), axis=0)
-        found = _features(words)
+        text, _, found = _steps(words)
+        columns = np.ascontiguousarray(_spread(_passages(text, found, probe), text, ahead=False).T)
         for k in range(LATENT):
-            total[:, k] += np.bincount(found, weights=per_word[:, k], minlength=features)
+            total[:, k] += np.bincount(found.ravel(), weights=np.tile(columns[k], STEP), minlength=features + 1)[:-1]
 
     sketched = idf * summed_over_words(docs, sketch, (features, LATENT))
     basis, _ = np.linalg.qr(sketched)
     spread = basis.T @ sketched @ np.linalg.pinv(basis.T @ random)
     values, turn = np.linalg.eigh((spread + spread.T) / 2)
     scale = 1 / np.sqrt(np.maximum(values, max(values.max(), 1e-9) * 1e-6))
-    return (idf * (basis @ turn) * scale).astype(np.float32)
+    return _with_no_word(idf * (basis @ turn) * scale)
+
+
+def _near(own: np.ndarray, vectors: np.ndarray, rows: int = 512) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of the two arrays whose cosine reaches COSINE; `rows` at a time stay in the processor's cache."""
+    for i in range(0, len(own), rows):
+        cosines = own[i : i + rows] @ vectors.T
+        some = np.flatnonzero(cosines.max(axis=1) >= COSINE)
+        row, j = np.nonzero(cosines[some] >= COSINE)
+        for k in range(0, len(row), PAIRS_AT_ONCE):
+            yield i + some[row[k : k + PAIRS_AT_ONCE]], j[k : k + PAIRS_AT_ONCE]
+
+
+def _word_bits(features: np.ndarray) -> np.ndarray:
+    """The set of words in each column of `features` as SET_WORDS * 64 bits. Different words may share a bit."""
+    bits = np.zeros((features.shape[1], SET_WORDS), np.uint64)
+    for row in features:
+        column = np.flatnonzero(row < 1 << FEATURE_BITS)
+        bits[column, row[column] // 64 % SET_WORDS] |= np.uint64(1) << (row[column] % 64).astype(np.uint64)
+    return bits
+
+
+class _Runs:
+    """The set of words in any run of steps: two overlapping runs of a power of two steps cover it."""
+
+    def __init__(self, bits: np.ndarray):
+        self.doubled = [bits]
+
+    def words(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        power = np.frexp(high - low)[1] - 1
+        found = np.empty((len(low), SET_WORDS), np.uint64)
+        for k in range(power.max(initial=0) + 1):
+            if k == len(self.doubled):
+                half = self.doubled[-1]
+                self.doubled.append(half[: -(1 << k - 1)] | half[1 << k - 1 :])
+            here = np.flatnonzero(power == k)
+            found[here] = self.doubled[k][low[here]] | self.doubled[k][high[here] - (1 << k)]
+        return found
+
+
+class _Items(NamedTuple):
+    """Benchmark items by number: id, word hashes, number of words, and all words and the last words as bits."""
+
+    ids: list[int]
+    hashes: list[list[int]]
+    sizes: np.ndarray
+    whole: np.ndarray
+    answer: np.ndarray
+
+    def possible(self, item: np.ndarray, around: np.ndarray) -> np.ndarray:
+        """Whether a text with the words `around` can hold enough of each item; never false for one that does."""
+
+        def present(bits: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+            return sizes - np.bitwise_count(bits[item] & ~around).sum(axis=1, dtype=np.int64)
+
+        sizes = self.sizes[item]
+        answers = np.minimum(sizes, ANSWER_WORDS)
+        return (present(self.whole, sizes) / sizes >= COMMON_SHARE) & (present(self.answer, answers) >= ANSWER_SHARE * answers)
 
 
 def common_subsequence(item: list[int], text: list[int]) -> int:
@@ -122,35 +189,45 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     weights = latent_weights(docs)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
-    items: list[tuple[int, list[int]]] = []
-    of_item, vectors = [], []
+    ids, hashes, sets, of_item, vectors = [], [], [], [], []
     for row in benchmark.select("item_id", "text").toLocalIterator():
         data = np.frombuffer((row.text or "").encode(), np.uint8)
         words = find_words(data, np.array([0, len(data)]), lower=True)
         if row.item_id is not None and len(words.starts):
-            _, first, own = _passages(words, weights)
+            text, first, found = _steps(words)
+            own = _passages(text, found, weights)
             own = own[: max(1, len(first) - STEPS + 1)]
-            of_item += [len(items)] * len(own)
+            of_item += [len(ids)] * len(own)
             vectors.append(own)
-            items.append((row.item_id, words.hashes.tolist()))
+            ids.append(row.item_id)
+            hashes.append(words.hashes.tolist())
+            sets.append([_word_bits(part[:, None])[0] for part in (_features(words), _features(words)[-ANSWER_WORDS:])])
 
     def search(of_item: np.ndarray, vectors: np.ndarray) -> DataFrame:
-        wanted = docs.sparkSession.sparkContext.broadcast((of_item, vectors, {i: items[i] for i in set(of_item.tolist())}))
+        used = slice(of_item[0], of_item[-1] + 1)
+        items = _Items(ids[used], hashes[used], np.array([len(h) for h in hashes[used]]), *np.array(sets[used]).transpose(1, 0, 2))
+        wanted = docs.sparkSession.sparkContext.broadcast((of_item - of_item[0], vectors, items))
 
         def matches(words: Words) -> Iterator[tuple[int, int, float]]:
-            of_item, vectors, known = wanted.value
-            text, first, own = _passages(words, shared.value)
-            near = [np.argwhere(own[i : i + 4096] @ vectors.T >= COSINE) + [i, 0] for i in range(0, len(own), 4096)]
-            for passage, j in np.concatenate(near) if near else ():
-                item_id, item = known[int(of_item[j])]
-                begin, end = words.bounds[text[passage]], words.bounds[text[passage] + 1]
-                around = words.hashes[max(begin, first[passage] - len(item)) : min(end, first[passage] + STEP * STEPS + len(item))].tolist()
-                present = set(around)
-                answer = item[-ANSWER_WORDS:]
-                if sum(w in present for w in answer) >= ANSWER_SHARE * len(answer):
-                    share = common_subsequence(item, around) / len(item)
-                    if share >= COMMON_SHARE:
-                        yield int(text[passage]), item_id, share
+            of_item, vectors, items = wanted.value
+            text, first, found = _steps(words)
+            runs, steps = _Runs(_word_bits(found)), np.searchsorted(text, np.arange(len(words.bounds)))
+            for passages, near in _near(_passages(text, found, shared.value), vectors):
+                numbers = of_item[near]
+                reach = -(-items.sizes[numbers] // STEP)
+                low = np.maximum(steps[text[passages]], passages - reach)
+                high = np.minimum(steps[text[passages] + 1], passages + STEPS + reach)
+                possible = items.possible(numbers, runs.words(low, high))
+                for passage, number in zip(passages[possible], numbers[possible]):
+                    item = items.hashes[number]
+                    begin, end = words.bounds[text[passage]], words.bounds[text[passage] + 1]
+                    around = words.hashes[max(begin, first[passage] - len(item)) : min(end, first[passage] + STEP * STEPS + len(item))].tolist()
+                    present = set(around)
+                    answer = item[-ANSWER_WORDS:]
+                    if sum(w in present for w in answer) >= ANSWER_SHARE * len(answer):
+                        share = common_subsequence(item, around) / len(item)
+                        if share >= COMMON_SHARE:
+                            yield int(text[passage]), items.ids[number], share
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -165,7 +242,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return docs.mapInArrow(compare, "doc_id long, item_id long, overlap double")
 
     found = docs.select("doc_id", F.lit(None).cast("long").alias("item_id"), F.lit(None).cast("double").alias("overlap")).limit(0)
-    if items:
+    if ids:
         of_item, vectors = np.array(of_item), np.concatenate(vectors)
         for i in range(0, len(of_item), PASSAGES_AT_ONCE):
             found = found.unionByName(search(of_item[i : i + PASSAGES_AT_ONCE], vectors[i : i + PASSAGES_AT_ONCE]))
