@@ -226,13 +226,61 @@ def insight_reports(labelled: DataFrame, catalog: DataFrame, spark: SparkSession
     flagged = discount_flags(labelled)
     return {
         "personas": persona_table(catalog),
-        "revenue": revenue_contribution(labelled),
-        "rfm": rfm_summary(labelled),
-        "promotions": promo_roi(labelled),
-        "channels": channel_strategy(labelled),
+        "revenue_contribution": revenue_contribution(labelled),
+        "rfm_summary": rfm_summary(labelled),
+        "promo_roi": promo_roi(labelled),
+        "channel_strategy": channel_strategy(labelled),
         "discount_risk": discount_risk(flagged),
-        "lifetime_value": clv_summary(clv_rows(labelled)),
-        "summary": cluster_summary(labelled),
-        "education": education_distribution(labelled),
-        "marital": marital_distribution(labelled),
+        "clv_summary": clv_summary(clv_rows(labelled)),
+        "cluster_summary": cluster_summary(labelled),
+        "education_group_distribution": education_distribution(labelled),
+        "marital_group_distribution": marital_distribution(labelled),
     }
+
+
+def insights_document(tables: dict[str, DataFrame]) -> DataFrame:
+    """All report tables as one JSON object: for each name an array with an object per row.
+
+    Rows are sorted by their columns from the left, and nulls are written out. The
+    reports have a few rows per segment, so the document stays small.
+    """
+    parts = None
+    for name, table in tables.items():
+        rows = F.to_json(F.sort_array(F.collect_list(F.struct("*"))), {"ignoreNullFields": "false"})
+        part = table.agg(F.struct(F.lit(name).alias("name"), rows.alias("rows")).alias("part"))
+        parts = part if parts is None else parts.unionByName(part)
+    members = F.transform(F.sort_array(F.collect_list("part")), lambda p: F.concat(F.lit('"'), p["name"], F.lit('":'), p["rows"]))
+    return parts.agg(F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")).alias("document"))
+
+
+def upload_summary(scored: DataFrame) -> DataFrame:
+    """What is wrong with each uploaded file, and which segments its customers fall into.
+
+    `scored` has upload_name, the `errors` of each row and its prediction. Rows are
+    counted by finding before files are put together, so a file of any size is cheap.
+    """
+
+    def finding(kind: str, field: Column | None = None, segment: bool = False) -> Column:
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            (F.lit(None).cast("string") if field is None else field).alias("field"),
+            (F.col("predicted_cluster") if segment else F.lit(None)).cast("int").alias("Cluster"),
+            (F.col("predicted_cluster_name") if segment else F.lit(None)).cast("string").alias("Cluster_Name"),
+        )
+
+    invalid = F.filter(F.array(finding("invalid")), lambda _: F.size("errors") > 0)
+    findings = F.concat(F.array(finding("segment", segment=True)), invalid, F.transform("errors", lambda e: finding("field", e)))
+    counts = scored.select("upload_name", F.inline(findings)).groupBy("upload_name", "kind", "field", "Cluster", "Cluster_Name").agg(F.count("*").alias("rows"))
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0))
+
+    segment, known = F.col("kind") == "segment", F.col("Cluster").isNotNull()
+    fields = F.array_sort(F.collect_list(F.when(F.col("kind") == "field", F.struct((-F.col("rows")).alias("order"), "field", "rows"))))
+    return counts.groupBy("upload_name").agg(
+        total(segment).alias("rows"),
+        total(F.col("kind") == "invalid").alias("invalid_rows"),
+        F.transform(fields, lambda f: F.struct(f["field"].alias("field"), f["rows"].alias("rows"))).alias("field_errors"),
+        total(segment & ~known).alias("unscored_rows"),
+        F.array_sort(F.collect_list(F.when(segment & known, F.struct("Cluster", "Cluster_Name", "rows")))).alias("segments"),
+    )

@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from segmint.operators import reports
+from segmint.operators.features import add_features
 from segmint.operators.scoring import SegmentModel, model_from_tables
+from segmint.plans.cleaning_jobs import cleaned_customers
 from segmint.plans.feature_jobs import featured_customers
+from segmint.schema import DEFAULT_AS_OF
 from segmint.session import table_path
 from segmint.sources.tables import read_table, write_and_reload, write_table
 
@@ -97,3 +100,17 @@ def cluster_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalized_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.normalized_profile(labelled_customers(spark, tables_dir))
+
+
+def export_segmented_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final customer table: cleaned fields, features, segment, discount flag and lifetime value of every row."""
+    cleaned, _ = cleaned_customers(spark, tables_dir)
+    labelled = saved_model(spark, tables_dir).label(add_features(cleaned, as_of=DEFAULT_AS_OF))
+    final = reports.clv_rows(reports.discount_flags(labelled))
+    return write_and_reload(final, table_path(spark, "segmented_customers", tables_dir))
+
+
+def insights_document_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All segment reports in one JSON document, for dashboards that load a single file."""
+    labelled = write_and_reload(labelled_customers(spark, tables_dir), table_path(spark, "named", tables_dir))
+    return reports.insights_document(reports.insight_reports(labelled, read_table(spark, tables_dir, "segment_catalog")))
