@@ -110,13 +110,13 @@ def gmm_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def compare_models_job(spark: SparkSession, tables_dir: str, exact_limit: int = 50_000) -> DataFrame:
+def compare_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """K-means, hierarchical (three linkages) and Gaussian mixtures (three
     covariance types) on the same scaled points, scored by silhouette,
     Davies–Bouldin and Calinski–Harabasz, best silhouette first.
 
-    All labelings share one exact silhouette pass up to `exact_limit` rows;
-    above it each silhouette is the anchor-sample estimate.
+    Silhouettes are measured against a sample of anchors from each cluster.
+    `Approximate` says whether that sample left out any point.
     """
     from segmint.operators import evaluation
     from segmint.operators.hierarchical import LINKAGES, hierarchical_labels
@@ -136,23 +136,16 @@ def compare_models_job(spark: SparkSession, tables_dir: str, exact_limit: int =
     models = [("KMeans", f"k={DEFAULT_K}, n_init={DEFAULT_N_INIT}", "kmeans")]
     models += [("Hierarchical", f"linkage={link}", link) for link in LINKAGES]
     models += [("GMM", f"covariance_type={cov}", f"gmm_{cov}") for cov in COVARIANCE_TYPES]
-    label_cols = [m[2] for m in models]
-    n = labelled.count()
-    if n <= exact_limit:
-        values = evaluation.silhouette_values(labelled, MODEL_FEATURES, label_cols)
-        sil = {r["labeling"]: r["s"] for r in values.groupBy("labeling").agg(F.avg("silhouette").alias("s")).collect()}
-        silhouettes = [sil.get(i) for i in range(len(label_cols))]
-    else:
-        silhouettes = [evaluation.silhouette_estimate(labelled, MODEL_FEATURES, c).silhouette_mean for c in label_cols]
     rows = []
-    for (model, config, col), s in zip(models, silhouettes):
+    for model, config, col in models:
+        silhouette = evaluation.silhouette_estimate(labelled, MODEL_FEATURES, col)
         stats = evaluation.cluster_stats(labelled, MODEL_FEATURES, col)
         db, ch = evaluation.davies_bouldin(stats), evaluation.calinski_harabasz(stats)
-        if s is None or db is None:
+        if silhouette.silhouette_mean is None or db is None:
             continue
-        rows.append((model, config, float(s), float(db), float(ch)))
+        rows.append((model, config, float(silhouette.silhouette_mean), float(db), float(ch), silhouette.approximate))
     points.unpersist()
-    schema = "Model string, Config string, Silhouette_Score double, Davies_Bouldin_Index double, Calinski_Harabasz_Index double"
+    schema = "Model string, Config string, Silhouette_Score double, Davies_Bouldin_Index double, Calinski_Harabasz_Index double, Approximate boolean"
     return spark.createDataFrame(rows, schema).orderBy(F.desc("Silhouette_Score"), "Model", "Config")
 
 
