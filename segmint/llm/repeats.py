@@ -65,7 +65,8 @@ FLAG = "doc_id long, place int, repeats boolean"
 def _entries(ids: pa.Array, doc: np.ndarray, place: np.ndarray, seed: np.ndarray, key: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
     """Packed rows, one for each part of the key space, of a block's positions.
 
-    Only the smallest document of each key in the block has to be compared with other
+    A row lists only the ids of its own positions, so rows don't grow with the number
+    of parts. Only the smallest document of each key in the block has to be compared with other
     blocks; the others are known to repeat it.
     """
     number = ids.to_numpy()[doc]
@@ -75,15 +76,18 @@ def _entries(ids: pa.Array, doc: np.ndarray, place: np.ndarray, seed: np.ndarray
     known = np.zeros(len(doc), bool)
     known[order] = number[order] > least
     part = (seed % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
     rows = []
-    for p in np.unique(part):
-        here = part == p
-        sent, settled = here & ~known, here & known
-        rows.append((p, ids, *(a[sent].tobytes() for a in (doc.astype(np.uint32), place.astype(np.uint32), seed, key)),
-                     *(a[settled].tobytes() for a in (doc.astype(np.uint32), place.astype(np.uint32)))))
+    for here in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []:
+        used, local = np.unique(doc[here], return_inverse=True)
+        local, places = local.astype(np.uint32), place[here].astype(np.uint32)
+        settled = known[here]
+        sent = ~settled
+        rows.append((part[here[0]], ids.take(pa.array(used)).to_numpy(), *(a[sent].tobytes() for a in (local, places, seed[here], key[here])),
+                     *(a[settled].tobytes() for a in (local, places))))
     if rows:
         columns = list(zip(*rows))
-        arrays = [pa.array(columns[0], pa.int32()), pa.array([i.to_pylist() for i in columns[1]], pa.list_(pa.int64()))]
+        arrays = [pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.list_(pa.int64()))]
         yield pa.RecordBatch.from_arrays([*arrays, *(pa.array(c, pa.binary()) for c in columns[2:])], [f.split()[0] for f in ENTRY.split(", ")])
 
 
