@@ -16,8 +16,9 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-#: Texts are taken together up to this many bytes; a longer text is taken alone.
-BLOCK_BYTES = 4 << 20
+#: Texts are taken together up to this many bytes; a longer text is taken alone. The
+#: arrays over a block take some 50 times its size in every Python worker.
+BLOCK_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 _powers = {0: np.ones(1, np.uint64), 1: np.ones(1, np.uint64)}
 
