@@ -70,9 +70,9 @@ class Transducer:
         self.past_ranks = max(ranks.values(), default=0) + 1
         self.prefixes = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
         self.halves: dict[bytes, tuple[bytes, ...]] = {}
-        self._reset()
+        self.reset()
 
-    def _reset(self) -> None:
+    def reset(self) -> None:
         self.start = _State(((b"", b"", ()),))
         self.states = {self.start.open: self.start}
         self.fits: dict[tuple[bytes, bytes], bool] = {}
@@ -141,7 +141,7 @@ class Transducer:
 
     def encode(self, piece: bytes) -> list[bytes]:
         if len(self.states) > self.max_states:
-            self._reset()
+            self.reset()
         state, out = self.start, []
         for byte in piece:
             state, certain = state.arcs.get(byte) or self._arc(state, byte)
@@ -159,6 +159,11 @@ class PieceIds(dict):
         self.transducer = Transducer(ranks)
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
 
+    def forget(self) -> None:
+        """Free all pieces and states; they are found again when needed."""
+        self.clear()
+        self.transducer.reset()
+
     def __missing__(self, piece: str) -> bytes:
         if len(self) > MAX_PIECES:
             self.clear()
@@ -198,6 +203,7 @@ def encode_column(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN)
             for texts in batches:
                 yield pd.Series([b"".join(map(pieces.__getitem__, split.findall(t))) if t else b"" for t in texts])
         finally:
+            pieces.forget()  # Spark keeps the Python process for later tasks
             gc.enable()
 
     encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
