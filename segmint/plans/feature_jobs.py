@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmint.operators import drift
 from segmint.operators import features as feat
 from segmint.plans.cleaning_jobs import cleaned_customers, customers
 from segmint.schema import DEFAULT_AS_OF, MODEL_FEATURES
@@ -87,3 +88,10 @@ def inference_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 13 scoring-time features of every uploaded row, with no cleaning."""
     uploads = read_table(spark, tables_dir, "scoring_uploads")
     return feat.inference_features(uploads, as_of=DEFAULT_AS_OF, keep=["row_id"])
+
+
+def feature_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the model features of uploads have moved from the training customers', to tell when to retrain."""
+    counts = drift.value_counts(featured_customers(spark, tables_dir), inference_features_job(spark, tables_dir), MODEL_FEATURES)
+    counts = write_and_reload(counts, table_path(spark, "feature_value_counts", tables_dir))
+    return drift.feature_drift(counts, MODEL_FEATURES)

@@ -34,9 +34,11 @@ RESULT_COLUMNS = [
 ]
 
 
-def score_requests(requests: DataFrame, model: SegmentModel) -> DataFrame:
+def score_requests(requests: DataFrame, model: SegmentModel, keep: tuple[str, ...] = ()) -> DataFrame:
     """Validate and score a batch or stream of requests (no de-duplication).
 
+    `keep` names further request columns to return.
+
     Staged projections: parse the body once, type the fields of both record
     kinds, check the rules and build the scoring-time features, then assign
     the nearest centre once per row.
@@ -48,6 +50,7 @@ def score_requests(requests: DataFrame, model: SegmentModel) -> DataFrame:
         F.when(F.col("endpoint") == F.lit("/predict-raw"), F.lit("raw")).otherwise(F.lit("engineered")).alias("mode"),
         F.from_json(F.col("payload"), json_text_schema(fields)).alias("__j"),
         is_json_object("payload").alias("__obj"),
+        *keep,
     )
     raw = typed_fields(F.col("__j"), F.col("__obj"), RAW_FIELD_TYPES)
     eng = typed_fields(F.col("__j"), F.col("__obj"), ENGINEERED_FIELD_TYPES)
@@ -58,6 +61,7 @@ def score_requests(requests: DataFrame, model: SegmentModel) -> DataFrame:
         "__obj",
         F.struct(*[v.alias(k) for k, v in raw.items()]).alias("raw"),
         F.struct(*[v.alias(k) for k, v in eng.items()]).alias("eng"),
+        *keep,
     )
     raw_values = {k: F.col(f"raw.{k}") for k in RAW_FIELD_TYPES}
     eng_values = {k: F.col(f"eng.{k}") for k in ENGINEERED_FIELD_TYPES}
@@ -74,6 +78,7 @@ def score_requests(requests: DataFrame, model: SegmentModel) -> DataFrame:
         errors.alias("errors"),
         F.struct(*[raw_feats[f].alias(f) for f in model.features]).alias("rf"),
         "eng",
+        *keep,
     ).withColumn("accepted", F.size("errors") == 0)
     coords = [
         F.when(F.col("mode") == "raw", F.col(f"rf.{f}")).otherwise(F.col(f"eng.{f}")).cast("double")
@@ -81,7 +86,7 @@ def score_requests(requests: DataFrame, model: SegmentModel) -> DataFrame:
     ]
     scored = model.with_cluster(checked, coords, "predicted_cluster", valid=reduce(and_, map(is_finite, coords), F.col("accepted")))
     scored = scored.withColumn("predicted_cluster_name", model.name_of(F.col("predicted_cluster"), None))
-    return scored.select(*RESULT_COLUMNS)
+    return scored.select(*RESULT_COLUMNS, *keep)
 
 
 def run_request_stream(
