@@ -96,9 +96,10 @@ def gmm_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     points, _ = _scaled_training_points(spark, tables_dir)
     points = points.persist()
+    start = fit_kmeans(points, MODEL_FEATURES, k=DEFAULT_K, n_init=DEFAULT_N_INIT, seed=DEFAULT_SEED)
     frames = []
     for cov in COVARIANCE_TYPES:
-        fit = fit_mixture(points, MODEL_FEATURES, k=DEFAULT_K, covariance_type=cov, seed=DEFAULT_SEED)
+        fit = fit_mixture(points, MODEL_FEATURES, k=DEFAULT_K, covariance_type=cov, start=start)
         frames.append(
             mixture_labels(points, MODEL_FEATURES, fit).select(
                 "ID", F.lit(cov).alias("covariance_type"), F.col("Component")
@@ -130,7 +131,7 @@ def compare_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = assign_clusters(points, MODEL_FEATURES, fit.centroids, "kmeans")
     labelled = hierarchical_labels(labelled, MODEL_FEATURES, k=DEFAULT_K)
     for cov in COVARIANCE_TYPES:
-        mix = fit_mixture(points, MODEL_FEATURES, k=DEFAULT_K, covariance_type=cov, seed=DEFAULT_SEED)
+        mix = fit_mixture(points, MODEL_FEATURES, k=DEFAULT_K, covariance_type=cov, start=fit)
         labelled = mixture_labels(labelled, MODEL_FEATURES, mix, out_col=f"gmm_{cov}")
     labelled = evaluation.with_point_ids(labelled)
     models = [("KMeans", f"k={DEFAULT_K}, n_init={DEFAULT_N_INIT}", "kmeans")]

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from segmint.functions.columns import rnd
 from segmint.functions.dates import parse_iso_timestamp, whole_days_until
 from segmint.operators import cleaning, evaluation, reports
+from segmint.operators.hierarchical import hierarchical_labels
 from segmint.operators.kmeans import fit_kmeans
+from segmint.operators.mixtures import COVARIANCE_TYPES, fit_mixture, mixture_labels
 from segmint.operators.pca import fit_pca
 from segmint.operators.quantiles import approx_quantiles, exact_quantiles
 from segmint.operators.scaling import fit_robust_scaler, fit_standard_scaler
@@ -147,3 +149,24 @@ def test_kmeans_recovers_planted_blobs_and_keeps_its_laws(spark):
     for j in range(4):
         assert np.allclose(pts[labels == j].mean(axis=0), fit.centroids[j], atol=1e-9)
     assert list(fit.centroids[:, 0]) == sorted(fit.centroids[:, 0])
+
+
+def test_merging_follows_each_linkage(spark):
+    """3 is nearer to the group of 0 and 1 by mean distance, but nearer to 5.7 by the others."""
+    points = spark.createDataFrame([(0.0,), (1.0,), (3.0,), (5.7,)], "x double")
+    rows = {r.x: r for r in hierarchical_labels(points, ["x"], k=2).collect()}
+    for linkage, with_first in (("ward", False), ("average", True), ("complete", False)):
+        assert rows[0.0][linkage] == rows[1.0][linkage] != rows[5.7][linkage]
+        assert (rows[3.0][linkage] == rows[0.0][linkage]) is with_first
+
+
+def test_mixtures_find_planted_groups(spark):
+    rng = np.random.default_rng(3)
+    centres = np.array([[0, 0], [8, 0], [0, 8], [30, 30]], float)
+    points = np.concatenate([c + rng.normal(0, 0.7, (150, 2)) for c in centres])
+    df = spark.createDataFrame([(i // 150, float(a), float(b)) for i, (a, b) in enumerate(points)], "planted int, a double, b double")
+    start = fit_kmeans(df, ["a", "b"], k=4)
+    for covariance_type in COVARIANCE_TYPES:
+        fit = fit_mixture(df, ["a", "b"], covariance_type=covariance_type, start=start)
+        pairs = mixture_labels(df, ["a", "b"], fit).groupBy("planted", "Component").count().collect()
+        assert fit.converged and sorted(r["count"] for r in pairs) == [150] * 4
