@@ -91,7 +91,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: bytes, doc_id: str = "doc_id",
     data = np.frombuffer(b" ".join(named), np.uint8)
     hashes = find_words(data, np.array([0, len(data)])).hashes
     order = np.argsort(hashes)
-    lengths = _lengths(tokenizer, named)[order].astype(np.uint16) if named else np.zeros(0, np.uint16)
+    lengths = _lengths(tokenizer, named)[order] if named else np.zeros(0, np.int64)
     table = docs.sparkSession.sparkContext.broadcast((hashes[order], lengths))
 
     def lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
