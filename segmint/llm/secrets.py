@@ -23,15 +23,18 @@ HEX_RUN = r"[0-9a-f]{32,}"
 KINDS = ["assign", "access", "hex", "random"]
 BASE_KINDS = KINDS[:3]
 
-#: What may be a random string: an unbroken run of key characters with letters and digits.
+#: What may be a random string: an unbroken run of key characters.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
-#: Digests by their usual lengths, UUIDs and plain numbers or words.
+#: Digests by their usual lengths, UUIDs, plain numbers and names of constants.
 IDENTIFIER = (
     r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})"
     r"|(?:[0-9A-F]{32}|[0-9A-F]{40}|[0-9A-F]{64})"
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|[0-9+/_=-]+|[A-Za-z+/_=-]+"
+    r"|[0-9+/_=-]+|_*[A-Z]{1,19}(?:_+[A-Z]{1,19})+_*"
 )
+#: Names and folders before or after a random string end at these, but it may hold some itself.
+PART = r"[^=/_]+"
+LEAST_CHARS = 20
 #: Under this many characters per token a string counts as random.
 CHARS_PER_TOKEN = 2.0
 
@@ -47,15 +50,37 @@ def secret_spans(text: Column, rank_file: bytes, chars_per_token: float = CHARS_
 
         encoding = tiktoken.Encoding("secrets", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(rank_file), special_tokens={})
         assignment = re.compile(ASSIGNMENT, re.ASCII | re.IGNORECASE)
-        access, hexed, candidate, identifier = map(re.compile, (ACCESS_KEY, HEX_RUN, CANDIDATE, IDENTIFIER))
+        access, hexed, candidate, identifier, part = map(re.compile, (ACCESS_KEY, HEX_RUN, CANDIDATE, IDENTIFIER, PART))
+
+        def excess(text: str) -> float:
+            """How many characters `text` is short of those that its tokens would cover in natural text."""
+            return chars_per_token * len(encoding.encode_ordinary(text)) - len(text)
+
+        def is_random(text: str) -> bool:
+            return len(text) >= LEAST_CHARS and not identifier.fullmatch(text) and excess(text) > 0
+
+        def random_run(text: str) -> tuple[int, int] | None:
+            """Where the random string in a candidate lies: all of it, or the successive parts with the largest excess."""
+            if identifier.fullmatch(text):
+                return None
+            if is_random(text):
+                return 0, len(text)
+            best, run, total, begin = 0.0, None, 0.0, 0
+            for m in part.finditer(text):
+                if total <= 0:
+                    total, begin = 0.0, m.start()
+                total += excess(m[0])
+                if total > best:
+                    best, run = total, (begin, m.end())
+            return run if run and is_random(text[slice(*run)]) else None
 
         def found(text: str) -> list[dict]:
             spans = [(m.start(), 0, m.end()) for m in assignment.finditer(text) if len(m[2]) >= 8]
             spans += [(m.start(), 1, m.end()) for m in access.finditer(text)]
             spans += [(m.start(), 2, m.end()) for m in hexed.finditer(text)]
             for m in candidate.finditer(text):
-                if not identifier.fullmatch(m[0]) and len(m[0]) < chars_per_token * len(encoding.encode_ordinary(m[0])):
-                    spans.append((m.start(), 3, m.end()))
+                if run := random_run(m[0]):
+                    spans.append((m.start() + run[0], 3, m.start() + run[1]))
             return [{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in sorted(spans)]
 
         for texts in batches:
