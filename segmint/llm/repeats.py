@@ -25,6 +25,8 @@ LENGTH = 50
 SEED = 20
 #: Text bytes for each part of the sorted sample.
 BYTES_PER_PART = 32 << 20
+#: A seed with more keys than this in one block is frequent.
+KEYS_IN_BLOCK = 8
 
 
 class _Sample:
@@ -58,16 +60,37 @@ class _Sample:
         return self.hashes(self.at, SEED), mix(around + (self.at - self.low).astype(np.uint64))
 
 
-ENTRY = "part int, ids array<long>, doc binary, place binary, seed binary, key binary, known_doc binary, known_place binary"
+ENTRY = "part int, ids array<long>, doc binary, place binary, seed binary, key binary, known_doc binary, known_place binary, mixed_doc binary, mixed_place binary"
 FLAG = "doc_id long, place int, repeats boolean"
 
 
+def _mixed_seeds(seed: np.ndarray, key: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which positions `among` a block's have a frequent seed, and which have to be sent.
+
+    Of a frequent seed, one position with the lowest and one with the highest key are sent.
+    """
+    at = np.flatnonzero(among)
+    at = at[np.lexsort((key[at], seed[at]))]
+    first = np.flatnonzero(np.diff(seed[at], prepend=~seed[at][:1]) != 0)
+    last = np.append(first[1:], len(at))[: len(first)] - 1
+    new_key = np.diff(key[at], prepend=0) != 0
+    new_key[first] = True
+    frequent = np.diff(np.append(0, np.cumsum(new_key)[last])) > KEYS_IN_BLOCK
+    mixed, sent = np.zeros(len(seed), bool), among.copy()
+    mixed[at] = np.repeat(frequent, last - first + 1)
+    sent[mixed] = False
+    sent[at[first[frequent]]] = sent[at[last[frequent]]] = True
+    return mixed, sent
+
+
 def _entries(ids: pa.Array, doc: np.ndarray, place: np.ndarray, seed: np.ndarray, key: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
     """Packed rows, one for each part of the key space, of a block's positions.
 
     A row lists only the ids of its own positions, so rows don't grow with the number
     of parts. Only the smallest document of each key in the block has to be compared with other
-    blocks; the others are known to repeat it.
+    blocks; the others are known to repeat it. That a frequent seed has several keys is
+    known of all its positions too, and two with different keys tell the other blocks. So
+    it sends two positions a block, not one for each document.
     """
     number = ids.to_numpy()[doc]
     order = np.lexsort((number, key))
@@ -75,16 +98,15 @@ def _entries(ids: pa.Array, doc: np.ndarray, place: np.ndarray, seed: np.ndarray
     least = number[order][np.flatnonzero(new)][np.cumsum(new) - 1]
     known = np.zeros(len(doc), bool)
     known[order] = number[order] > least
+    mixed, sent = _mixed_seeds(seed, key, ~known)
     part = (seed % np.uint64(parts)).astype(np.int32)
     order = np.argsort(part, kind="stable")
     rows = []
     for here in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []:
         used, local = np.unique(doc[here], return_inverse=True)
         local, places = local.astype(np.uint32), place[here].astype(np.uint32)
-        settled = known[here]
-        sent = ~settled
-        rows.append((part[here[0]], ids.take(pa.array(used)).to_numpy(), *(a[sent].tobytes() for a in (local, places, seed[here], key[here])),
-                     *(a[settled].tobytes() for a in (local, places))))
+        rows.append((part[here[0]], ids.take(pa.array(used)).to_numpy(), *(a[sent[here]].tobytes() for a in (local, places, seed[here], key[here])),
+                     *(a[settled[here]].tobytes() for settled in (known, mixed) for a in (local, places))))
     if rows:
         columns = list(zip(*rows))
         arrays = [pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.list_(pa.int64()))]
@@ -102,12 +124,14 @@ def _compare(entries: DataFrame, parts: int) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 ids = batch.column(1)[row].values.to_numpy()
-                doc, place, seed, key, known_doc, known_place = (
-                    np.frombuffer(batch.column(i)[row].as_buffer(), kind) for i, kind in enumerate([np.uint32, np.uint32, np.uint64, np.uint64, np.uint32, np.uint32], 2)
+                doc, place, seed, key, known_doc, known_place, mixed_doc, mixed_place = (
+                    np.frombuffer(batch.column(i)[row].as_buffer(), kind) for i, kind in enumerate([np.uint32, np.uint32, np.uint64, np.uint64, *[np.uint32] * 4], 2)
                 )
                 gathered.append((ids[doc], place.copy(), seed.copy(), key.copy()))
                 if len(known_doc):
                     yield flags(ids[known_doc], known_place, np.ones(len(known_doc), bool))
+                if len(mixed_doc):
+                    yield flags(ids[mixed_doc], mixed_place, np.zeros(len(mixed_doc), bool))
         if gathered:
             number, place, seed, key = map(np.concatenate, zip(*gathered))
             del gathered
