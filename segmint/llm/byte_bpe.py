@@ -14,18 +14,24 @@ from __future__ import annotations
 import base64
 import codecs
 import gc
+from array import array
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Lazily built states, and remembered pieces, per task before they are forgotten and rebuilt.
+#: Lazily built states, and bytes of remembered pieces, before they are forgotten and rebuilt.
+#: Together they take some 150 MB in every Python worker.
 MAX_STATES = 120_000
-MAX_PIECES = 200_000
+MAX_PIECE_BYTES = 4 << 20
+#: Bytes of text whose results are handed to Spark together.
+OUTPUT_BYTES = 1 << 20
 #: Tokens joined before their bytes go through the UTF-8 decoder.
 DECODE_BLOCK = 4096
 
@@ -52,7 +58,7 @@ def merge(piece: bytes, ranks: dict[bytes, int], below: int) -> list[bytes]:
 
 
 class _State:
-    """Tokens in progress: (bytes read of it, token before it, tokens not yet emitted)."""
+    """Tokens in progress: (place in the trie of tokens, token before it, tokens not yet emitted)."""
 
     __slots__ = ("open", "arcs")
 
@@ -61,87 +67,107 @@ class _State:
         self.arcs: dict[int, tuple[_State, tuple]] = {}
 
 
+#: Stands for the token before the first one.
+NOTHING = -1
+
+
 class Transducer:
-    """Maps the bytes of one piece of text to its BPE tokens."""
+    """Maps the bytes of one piece of text to its BPE tokens, given and returned as ranks."""
 
     def __init__(self, ranks: dict[bytes, int], max_states: int = MAX_STATES):
         self.ranks = ranks
         self.max_states = max_states
         self.past_ranks = max(ranks.values(), default=0) + 1
-        self.prefixes = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
-        self.halves: dict[bytes, tuple[bytes, ...]] = {}
+        self.bytes_of = {rank: token for token, rank in ranks.items()}
+        self.halves: dict[int, tuple[int, ...]] = {}
+        self.trie, self.token_at = self._trie_of_tokens()
         self.reset()
 
+    def _trie_of_tokens(self) -> tuple[dict[int, int], list[int | None]]:
+        """(256 * place + byte to the next place, token that ends at each place)."""
+        steps, token_at = {}, [None]
+        for token, rank in self.ranks.items():
+            place = 0
+            for byte in token:
+                step = place << 8 | byte
+                place = steps.get(step)
+                if place is None:
+                    place = steps[step] = len(token_at)
+                    token_at.append(None)
+            token_at[place] = rank
+        return steps, token_at
+
     def reset(self) -> None:
-        self.start = _State(((b"", b"", ()),))
+        self.start = _State(((0, NOTHING, ()),))
         self.states = {self.start.open: self.start}
-        self.fits: dict[tuple[bytes, bytes], bool] = {}
+        self.fits: dict[tuple[int, int], bool] = {}
         gc.collect()  # states refer to each other
 
-    def _merged_from(self, token: bytes) -> tuple[bytes, ...]:
+    def _merged_from(self, token: int) -> tuple[int, ...]:
         """The two tokens whose merge made `token`; nothing for a single byte; more if merging never makes it."""
         known = self.halves.get(token)
         if known is None:
-            parts = merge(token, self.ranks, self.ranks[token])
-            known = self.halves[token] = tuple(parts) if len(parts) > 1 else ()
+            parts = merge(self.bytes_of[token], self.ranks, token)
+            known = self.halves[token] = tuple(map(self.ranks.__getitem__, parts)) if len(parts) > 1 else ()
         return known
 
-    def _may_follow(self, left: bytes, right: bytes) -> bool:
+    def _may_follow(self, left: int, right: int) -> bool:
         """Whether merging the joined bytes gives back exactly these two tokens.
 
         Undoes the merges next to the boundary, latest first. The tokens stand
         unless the parts facing each other would have merged before that.
         """
-        ranks, before = self.ranks, self.past_ranks
         if len(self._merged_from(right)) > 2:
             return False
-        while left:
-            if ranks.get(left + right, before) < before:
+        ranks, bytes_of, merged_from, before = self.ranks, self.bytes_of, self._merged_from, self.past_ranks
+        while left != NOTHING:
+            if ranks.get(bytes_of[left] + bytes_of[right], before) < before:
                 return False
-            of_left, of_right = self._merged_from(left), self._merged_from(right)
-            if of_left and (ranks[left] > ranks[right] or not of_right):
-                before, left = ranks[left], of_left[1]
+            of_left, of_right = merged_from(left), merged_from(right)
+            if of_left and (left > right or not of_right):
+                before, left = left, of_left[1]
             elif of_right:
-                before, right = ranks[right] + 1, of_right[0]
+                before, right = right + 1, of_right[0]
             else:
                 break
         return True
 
     def _arc(self, state: _State, byte: int) -> tuple[_State, tuple]:
         """Build the transition on `byte`: the next state and the tokens now certain."""
-        read = bytes((byte,))
+        next_place, token_at, known = self.trie.get, self.token_at, self.fits
         still_open, done = [], None
-        for begun, before, pending in state.open:
-            begun += read
-            if begun in self.prefixes:
-                still_open.append((begun, before, pending))
-                if done is None and begun in self.ranks:
-                    pair = (before, begun)
-                    fits = self.fits.get(pair)
-                    if fits is None:
-                        fits = self.fits[pair] = self._may_follow(before, begun)
-                    if not fits:
-                        continue
-                    done = (b"", begun, (*pending, begun))
+        for place, before, pending in state.open:
+            place = next_place(place << 8 | byte)
+            if place is not None:
+                still_open.append((place, before, pending))
+                if done is None:
+                    token = token_at[place]
+                    if token is not None:
+                        fits = known.get((before, token))
+                        if fits is None:
+                            fits = known[before, token] = self._may_follow(before, token)
+                        if fits:
+                            done = (0, token, (*pending, token))
         still_open.append(done)
         first, last, shared = still_open[0][2], done[2], 0
         if first and first[0] == last[0]:
-            for tokens in zip(*(pending for _, _, pending in still_open)):
+            for tokens in zip(*[pending for _, _, pending in still_open]):
                 if tokens.count(tokens[0]) < len(tokens):
                     break
                 shared += 1
         if shared:
-            still_open = [(begun, before, pending[shared:]) for begun, before, pending in still_open]
+            still_open = [(place, before, pending[shared:]) for place, before, pending in still_open]
         key = tuple(still_open)
         target = self.states.get(key)
         if target is None:
+            if len(self.states) >= self.max_states:
+                state.arcs.clear()  # the only way left to the old states
+                self.reset()
             target = self.states[key] = _State(key)
         arc = state.arcs[byte] = (target, first[:shared])
         return arc
 
-    def encode(self, piece: bytes) -> list[bytes]:
-        if len(self.states) > self.max_states:
-            self.reset()
+    def encode(self, piece: bytes) -> list[int]:
         state, out = self.start, []
         for byte in piece:
             state, certain = state.arcs.get(byte) or self._arc(state, byte)
@@ -157,7 +183,8 @@ class PieceIds(dict):
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.transducer = Transducer(ranks)
-        self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
+        self.ranks = ranks
+        self.size = 0
 
     def forget(self) -> None:
         """Free all pieces and states; they are found again when needed."""
@@ -165,10 +192,13 @@ class PieceIds(dict):
         self.transducer.reset()
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) > MAX_PIECES:
-            self.clear()
         raw = piece.encode("utf-8")
-        ids = self.packed.get(raw) or b"".join(map(self.packed.__getitem__, self.transducer.encode(raw)))
+        self.size += len(raw)
+        if self.size > MAX_PIECE_BYTES:
+            self.clear()
+            self.size = len(raw)
+        rank = self.ranks.get(raw)
+        ids = array("I", self.transducer.encode(raw) if rank is None else (rank,)).tobytes()
         self[piece] = ids
         return ids
 
@@ -189,27 +219,6 @@ def decode_stream(ids: Iterable[int], token_bytes: dict[int, bytes], block: int
     yield machine.decode(b"".join(buffer), final=True)
 
 
-def encode_column(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
-    """Token ids of each text, packed as little-endian unsigned 32-bit integers.
-
-    Each match of `pattern` is encoded by itself; special tokens are ordinary text.
-    Null and empty text give an empty value.
-    """
-
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces, split = PieceIds(parse_ranks(rank_file)), regex.compile(pattern)
-        gc.disable()  # the transducer holds many small objects that stay alive
-        try:
-            for texts in batches:
-                yield pd.Series([b"".join(map(pieces.__getitem__, split.findall(t))) if t else b"" for t in texts])
-        finally:
-            pieces.forget()  # Spark keeps the Python process for later tasks
-            gc.enable()
-
-    encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(encode, "binary")(text)
-
-
 def decode_column(ids: Column, rank_file: bytes) -> Column:
     """Text of packed token ids. Null gives the empty text."""
 
@@ -222,7 +231,43 @@ def decode_column(ids: Column, rank_file: bytes) -> Column:
     return F.pandas_udf(decode, "string")(ids)
 
 
-def encode_documents(docs: DataFrame, rank_file: bytes, text: str = "text") -> DataFrame:
-    """`docs` with `token_ids` (see `encode_column`) and `n_tokens` added."""
-    encoded = docs.withColumn("token_ids", encode_column(F.col(text), rank_file))
-    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+def encode_documents(docs: DataFrame, rank_file: bytes, text: str = "text", pattern: str = SPLIT_PATTERN, decode: bool = False) -> DataFrame:
+    """`docs` with `token_ids` and `n_tokens` added, and with `decode` also `decoded`, the text of the ids.
+
+    `token_ids` are packed as little-endian unsigned 32-bit integers. Each match of
+    `pattern` is encoded by itself; special tokens are ordinary text. Null and empty
+    text give an empty value. Columns of these names that `docs` already has are
+    replaced. Every row is encoded by itself, whatever its id.
+    """
+    added = [("token_ids", "binary"), ("n_tokens", "long")] + [("decoded", "string")] * decode
+    kept = docs.select([F.col(f"`{c}`") for c in docs.columns if c.lower() not in dict(added) or c == text])
+    schema = StructType(kept.schema.fields)
+    names = [c for c in kept.columns if c.lower() not in dict(added)]
+    out = StructType([schema[c] for c in names])
+    for name, kind in added:
+        out = out.add(name, kind)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks, split = parse_ranks(rank_file), regex.compile(pattern)
+        pieces = PieceIds(ranks)
+        token_bytes = {rank: token for token, rank in ranks.items()} if decode else {}
+        gc.disable()  # the transducer holds many small objects that stay alive
+        try:
+            for batch in batches:
+                texts, others = batch.column(kept.columns.index(text)), [batch.column(kept.columns.index(c)) for c in names]
+                first, size, ids = 0, 0, []
+                for i, value in enumerate(texts, 1):
+                    value = value.as_py() or ""
+                    ids.append(b"".join(map(pieces.__getitem__, split.findall(value))))
+                    size += len(value)
+                    if size >= OUTPUT_BYTES or i == len(texts):
+                        columns = [pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())]
+                        if decode:
+                            columns.append(pa.array(["".join(decode_stream(memoryview(x).cast("I"), token_bytes)) for x in ids], pa.string()))
+                        yield pa.RecordBatch.from_arrays([*(c[first:i] for c in others), *columns], out.names)
+                        first, size, ids = i, 0, []
+        finally:
+            pieces.forget()  # Spark keeps the Python process for later tasks
+            gc.enable()
+
+    return kept.mapInArrow(encode, out)

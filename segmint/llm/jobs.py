@@ -20,13 +20,10 @@ def tokenizer_file(name: str) -> bytes:
 
 def encode_documents_job(spark: SparkSession, tables: str) -> DataFrame:
     """Encode every document to BPE tokens and back: token count and digests of ids and text."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode_documents(read_table(spark, tables, "documents").select("doc_id", "text"), ranks)
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    encoded = byte_bpe.encode_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), decode=True)
     return encoded.select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode_column(F.col("token_ids"), ranks).cast("binary"), 256).alias("decoded_sha256"),
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")
     )
 
 
