@@ -246,6 +246,7 @@ def encode_documents(docs: DataFrame, rank_file: bytes, text: str = "text", patt
     out = StructType([schema[c] for c in names])
     for name, kind in added:
         out = out.add(name, kind)
+    text_at, others_at = kept.columns.index(text), [kept.columns.index(c) for c in names]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks, split = parse_ranks(rank_file), regex.compile(pattern)
@@ -254,7 +255,7 @@ def encode_documents(docs: DataFrame, rank_file: bytes, text: str = "text", patt
         gc.disable()  # the transducer holds many small objects that stay alive
         try:
             for batch in batches:
-                texts, others = batch.column(kept.columns.index(text)), [batch.column(kept.columns.index(c)) for c in names]
+                texts, others = batch.column(text_at), [batch.column(i) for i in others_at]
                 first, size, ids = 0, 0, []
                 for i, value in enumerate(texts, 1):
                     value = value.as_py() or ""

@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmint.llm import byte_bpe, decontamination, exact_dedup, near_duplicates, quality, repeats, secrets, sharding, token_counts, warc
+from segmint.llm import (
+    byte_bpe,
+    collocations,
+    decontamination,
+    exact_dedup,
+    languages,
+    near_duplicates,
+    quality,
+    repeats,
+    secrets,
+    sharding,
+    token_counts,
+    warc,
+)
 from segmint.llm.staging import shared_path
 from segmint.sources.tables import read_table
 
@@ -97,3 +110,19 @@ def remove_repeats_job(spark: SparkSession, tables: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def identify_languages_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of the labelled ones.
+
+    A checksum of the id holds the other fifth out, so that they show how well it works.
+    """
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False)))
+    samples = languages.sample_languages(docs.filter("NOT held_out"))
+    return languages.identify_languages(docs.drop("lang"), samples).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def mine_collocations_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.mine_collocations(read_table(spark, tables, "documents"))

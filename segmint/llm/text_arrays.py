@@ -68,15 +68,15 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         first = last
 
 
-def find_words(data: np.ndarray, bounds: np.ndarray, lower: bool = False) -> Words:
-    """The words of the texts in `data`; no word reaches over the end of a text."""
+def find_words(data: np.ndarray, bounds: np.ndarray, lower: bool = False, gaps: np.ndarray = SPACE) -> Words:
+    """The words of the texts in `data`, between bytes that `gaps` marks; no word reaches over the end of a text."""
     if lower:
         data = LOWER[data]
     n = len(data)
     edge = np.zeros(n + 1, bool)
     edge[bounds] = True
     gap = np.ones(n + 2, bool)
-    gap[1:-1] = SPACE[data]
+    gap[1:-1] = gaps[data]
     inside = ~gap[1:-1]
     starts = np.flatnonzero(inside & (gap[:-2] | edge[:-1]))
     ends = np.flatnonzero(inside & (gap[2:] | edge[1:])) + 1
