@@ -38,9 +38,12 @@ GAPS = SPACE | STOPS
 #: The table of frequent hashes has 2 ** TABLE_BITS bits, written in pieces of 2 ** PIECE_BITS.
 TABLE_BITS = 26
 PIECE_BITS = 20
-#: Hashes, and phrases, a task holds before it passes their counts on.
-HELD_HASHES = 2_000_000
-HELD_PHRASES = 200_000
+#: Hashes, and phrases, a task holds before it passes their counts on, so many rows at a time.
+HELD_HASHES = 1_000_000
+HELD_PHRASES = 100_000
+ROWS_AT_A_TIME = 50_000
+#: Texts that are split by language together.
+TEXTS_AT_A_TIME = 1000
 
 PHRASE = "lang string, prefix string, next string, n long"
 
@@ -61,7 +64,7 @@ class Neighbours(NamedTuple):
 
 def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Neighbours]]:
     """(language, words) of the texts in batches of (lang, text), a block at a time."""
-    for batch in batches:
+    for batch in (whole.slice(i, TEXTS_AT_A_TIME) for whole in batches for i in range(0, len(whole), TEXTS_AT_A_TIME)):
         langs = batch.column(0).fill_null(UNKNOWN).dictionary_encode()
         codes = langs.indices.to_numpy(zero_copy_only=False)
         for code, lang in enumerate(langs.dictionary.to_pylist()):
@@ -87,18 +90,21 @@ def frequent_hashes(texts: DataFrame, min_count: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
-        def passed_on() -> pa.RecordBatch:
+        def passed_on() -> Iterator[pa.RecordBatch]:
             hashes, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
+            held.clear()
+            for i in range(0, len(n), ROWS_AT_A_TIME):
+                rows = slice(i, i + ROWS_AT_A_TIME)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[rows].view(np.int64)), pa.array(n[rows])], ["hash", "n"])
 
         for _, found in neighbours(batches):
             held += [found.words, found.pairs()[found.joined]]
             size += len(held[-1]) + len(held[-2])
             if size > HELD_HASHES:
-                yield passed_on()
-                held, size = [], 0
+                yield from passed_on()
+                size = 0
         if held:
-            yield passed_on()
+            yield from passed_on()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces: dict[int, np.ndarray] = {}
@@ -109,7 +115,8 @@ def frequent_hashes(texts: DataFrame, min_count: int) -> np.ndarray:
                 table[bits[bits >> PIECE_BITS == piece] & ((1 << PIECE_BITS) - 1)] = True
         yield pa.RecordBatch.from_arrays([pa.array(pieces.keys(), pa.int32()), pa.array([np.packbits(t).tobytes() for t in pieces.values()], pa.binary())], ["piece", "bits"])
 
-    counted = texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+    # Tasks have added up most repeats, so rows are shuffled as they are instead of being gathered in a hash table first.
+    counted = texts.mapInArrow(count, "hash long, n long").repartition("hash").groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
     bit = F.shiftrightunsigned("hash", 64 - TABLE_BITS).alias("bit")
     table = np.zeros(1 << (TABLE_BITS - 3), np.uint8)
     size = 1 << (PIECE_BITS - 3)
