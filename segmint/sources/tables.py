@@ -40,20 +40,3 @@ def write_and_reload(df: DataFrame, path: str) -> DataFrame:
     """
     write_table(df, path)
     return df.sparkSession.read.parquet(path)
-
-
-def read_csv(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
-    """Read CSV files with a header row, then cast every known column by name.
-
-    A declared schema would bind by position; reading text and casting by name
-    tolerates reordered or extra columns, and unparsable cells become null. Cells
-    may hold line breaks and doubled quotes.
-    """
-    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
-    cols = []
-    for c in raw.columns:
-        if c in types:
-            cols.append(raw[f"`{c}`"].try_cast(types[c]).alias(c) if types[c] != "string" else raw[f"`{c}`"])
-        else:
-            cols.append(raw[f"`{c}`"])
-    return raw.select(*cols)

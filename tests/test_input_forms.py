@@ -10,7 +10,7 @@ from segmint.functions.dates import is_iso_request_date, parse_iso_timestamp
 from segmint.operators.reports import revenue_contribution
 from segmint.plans import segment_jobs
 from segmint.sources.json_records import parse_json_records
-from segmint.sources.tables import read_csv
+from segmint.sources.csv_files import read_csv
 
 
 def test_dates_must_name_a_real_time(spark):
