@@ -40,13 +40,11 @@ TABLE_BITS = 26
 PIECE_BITS = 20
 #: Hashes, and phrases, a task holds before it passes their counts on, so many rows at a time.
 HELD_HASHES = 1_000_000
-HELD_PHRASES = 100_000
+HELD_PHRASES = 400_000
 ROWS_AT_A_TIME = 50_000
 #: Texts that are split by language together.
 TEXTS_AT_A_TIME = 1000
 
-PHRASE = "lang string, prefix string, next string, n long"
-
 
 class Neighbours(NamedTuple):
     """The words of a block of texts in one language: hashes, and whether the next word belongs to the same piece."""
@@ -136,19 +134,19 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
 
     def stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = table.value
-        held: dict[tuple[str, str, str | None], int] = {}
+        held: dict[str, int] = {}
 
         def frequent(hashes: np.ndarray) -> np.ndarray:
             at = hashes >> np.uint64(64 - TABLE_BITS)
             return (bits[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8))) & 1 > 0
 
-        def passed_on() -> pa.RecordBatch:
-            langs, prefixes, nexts = zip(*held) if held else ((), (), ())
-            columns = [pa.array(langs, pa.string()), pa.array(prefixes, pa.string()), pa.array(nexts, pa.string()), pa.array(held.values(), pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, ["lang", "prefix", "next", "n"])
+        def passed_on() -> Iterator[pa.RecordBatch]:
+            while held:
+                rows = [held.popitem() for _ in range(min(len(held), ROWS_AT_A_TIME))]
+                yield pa.RecordBatch.from_arrays([pa.array([key for key, _ in rows]), pa.array([n for _, n in rows])], ["key", "n"])
 
         for lang, found in neighbours(batches):
-            everything = (lang, "", None)
+            everything = f"\t{lang}"
             held[everything] = held.get(everything, 0) + len(found.words)
             linked = found.joined & frequent(found.pairs())
             phrases, inside = found.words, frequent(found.words)
@@ -162,16 +160,19 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
                     break
                 _, first, n = np.unique(phrases[at], return_index=True, return_counts=True)
                 for i, count in zip(at[first].tolist(), n.tolist()):
-                    words = [found.data[found.starts[j] : found.ends[j]].tobytes().decode() for j in range(i, i + n_words)]
-                    key = (lang, " ".join(words[:-1]), words[-1])
+                    words = b" ".join([found.data[found.starts[j] : found.ends[j]].tobytes() for j in range(i, i + n_words)])
+                    key = f"{words.decode()}\t{lang}"
                     held[key] = held.get(key, 0) + count
             if len(held) > HELD_PHRASES:
-                yield passed_on()
-                held.clear()
-        yield passed_on()
-
-    counted = texts.mapInArrow(stripes, PHRASE).groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n"))
-    return counted.filter((F.col("n") >= min_count) | F.col("next").isNull())
+                yield from passed_on()
+        yield from passed_on()
+
+    # No word has a tab, so the phrase ends at the first one.
+    counted = texts.mapInArrow(stripes, "key string, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counted = counted.select(F.substring_index("key", "\t", 1).alias("phrase"), F.expr("substring(key, locate('\t', key) + 1)").alias("lang"), "n")
+    last = F.substring_index("phrase", " ", -1)
+    before = F.expr("left(phrase, length(phrase) - length(substring_index(phrase, ' ', -1)) - 1)")
+    return counted.filter((F.col("n") >= min_count) | (F.col("phrase") == "")).select("lang", before.alias("prefix"), F.nullif(last, F.lit("")).alias("next"), "n")
 
 
 def _joined(prefix: Column, following: Column) -> Column:

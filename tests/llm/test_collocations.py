@@ -67,6 +67,6 @@ def test_scores_stay_exact_beyond_64_bits(spark, monkeypatch):
     """Counts as large as those of a huge corpus, in place of real ones."""
     n = 3_000_000_000_000_000
     counted = [("en", "", None, n), ("en", "", "x", n // 7), ("en", "", "y", n // 11), ("en", "x", "y", n // 13)]
-    monkeypatch.setattr(collocations, "count_phrases", lambda docs, *_: spark.createDataFrame(counted, collocations.PHRASE))
+    monkeypatch.setattr(collocations, "count_phrases", lambda docs, *_: spark.createDataFrame(counted, "lang string, prefix string, next string, n long"))
     row = collocations.mine_collocations(None).first()
     assert row.score == 1000 * (n // 13) * n // ((n // 7) * (n // 11))
