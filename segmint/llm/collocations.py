@@ -6,8 +6,8 @@ prefix's own total, the others are its extensions, and the largest of them tells
 whether the prefix only ever occurs inside a longer phrase. The stripe of the empty
 prefix counts single words, its total being the number of all words.
 
-A frequent phrase consists of frequent pairs of neighbours. These are found first, by
-counting hashes, and kept as a bit table of fixed size. Only phrases made of such pairs
+A frequent phrase consists of frequent pairs and triples of neighbours. These are found
+first, by counting hashes, and kept as a bit table of fixed size. Only phrases made of them
 get into the stripes. The table may let others through, never hold one back.
 """
 
@@ -55,9 +55,9 @@ class Neighbours(NamedTuple):
     words: np.ndarray
     joined: np.ndarray
 
-    def pairs(self) -> np.ndarray:
-        """Hash of each word with its successor."""
-        return mix(self.words[:-1] * np.uint64(3) + self.words[1:])
+    def longer(self, phrases: np.ndarray, n_words: int) -> np.ndarray:
+        """Hashes of phrases of `n_words` words from those of one word less."""
+        return mix(phrases[:-1] * np.uint64(3) + self.words[n_words - 1 :])
 
 
 def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Neighbours]]:
@@ -80,7 +80,7 @@ def hash_of(lang: str) -> int:
 
 
 def frequent_hashes(texts: DataFrame, min_count: int) -> np.ndarray:
-    """Bit table of the hashes of all words and pairs of neighbours that occur `min_count` times.
+    """Bit table of the hashes of all pairs and triples of neighbours that occur `min_count` times.
 
     Its size is fixed; the driver never sees the hashes.
     """
@@ -96,12 +96,13 @@ def frequent_hashes(texts: DataFrame, min_count: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(hashes[rows].view(np.int64)), pa.array(n[rows])], ["hash", "n"])
 
         for _, found in neighbours(batches):
-            held += [found.words, found.pairs()[found.joined]]
+            pairs = found.longer(found.words, 2)
+            held += [pairs[found.joined], found.longer(pairs, 3)[found.joined[:-1] & found.joined[1:]]]
             size += len(held[-1]) + len(held[-2])
             if size > HELD_HASHES:
                 yield from passed_on()
                 size = 0
-        if held:
+        if size:
             yield from passed_on()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,13 +149,17 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
         for lang, found in neighbours(batches):
             everything = f"\t{lang}"
             held[everything] = held.get(everything, 0) + len(found.words)
-            linked = found.joined & frequent(found.pairs())
-            phrases, inside = found.words, frequent(found.words)
+            phrases, inside = found.words, np.ones(len(found.words), bool)
             for n_words in range(1, max_words + 1):
+                # Position i stands for the phrase of n_words words from word i on.
                 if n_words > 1:
-                    # Position i now stands for the phrase of n_words words from word i on.
-                    inside = inside[:-1] & linked[n_words - 2 :]
-                    phrases = mix(phrases[:-1] * np.uint64(5) + found.words[n_words - 1 :])
+                    phrases = found.longer(phrases, n_words)
+                if n_words == 2:
+                    inside = found.joined & frequent(phrases)
+                elif n_words == 3:
+                    inside = triples = inside[:-1] & inside[1:] & frequent(phrases)
+                elif n_words > 3:
+                    inside = inside[:-1] & triples[n_words - 3 :]
                 at = np.flatnonzero(inside)
                 if not len(at):
                     break
