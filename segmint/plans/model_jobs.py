@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmint.operators.features import filled_features
+from segmint.operators import evaluation, reports
+from segmint.operators.cleaning import run_cleaning
+from segmint.operators.comparison import compare_models, fit_mixtures
+from segmint.operators.features import add_features, filled_features
 from segmint.operators.kmeans import KMeansFit, fit_kmeans
+from segmint.operators.mixtures import mixture_labels
+from segmint.operators.pca import fit_pca
 from segmint.operators.scaling import fit_robust_scaler, fit_scaler, fit_standard_scaler
 from segmint.operators.scoring import ScalerModel, SegmentModel
+from segmint.plans import quality_jobs
 from segmint.plans.feature_jobs import featured_customers
-from segmint.schema import DEFAULT_K, DEFAULT_N_INIT, DEFAULT_SEED, MODEL_FEATURES
+from segmint.schema import DEFAULT_AS_OF, DEFAULT_K, DEFAULT_N_INIT, DEFAULT_SEED, MODEL_FEATURES
 from segmint.session import table_path
-from segmint.sources.tables import read_table
+from segmint.sources.runs import OutputRun
+from segmint.sources.tables import read_table, write_and_reload
 
 
 def model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,96 +98,70 @@ def hierarchical_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def gmm_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four-component Gaussian mixtures with full, tied and diagonal covariance;
-    one row per (customer row, covariance type) with its most probable component."""
-    from segmint.operators.mixtures import COVARIANCE_TYPES, fit_mixture, mixture_labels
-
+    one row per (customer row, covariance type) with its most probable component.
+    A covariance type that can't be fitted has no rows."""
     points, _ = _scaled_training_points(spark, tables_dir)
-    points = points.persist()
+    points = write_and_reload(points, table_path(spark, "scaled_points", tables_dir))
     start = fit_kmeans(points, MODEL_FEATURES, k=DEFAULT_K, n_init=DEFAULT_N_INIT, seed=DEFAULT_SEED)
-    frames = []
-    for cov in COVARIANCE_TYPES:
-        fit = fit_mixture(points, MODEL_FEATURES, k=DEFAULT_K, covariance_type=cov, start=start)
-        frames.append(
-            mixture_labels(points, MODEL_FEATURES, fit).select(
-                "ID", F.lit(cov).alias("covariance_type"), F.col("Component")
-            )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    out = spark.createDataFrame([], "ID bigint, covariance_type string, Component int")
+    for covariance_type, fit in fit_mixtures(points, MODEL_FEATURES, DEFAULT_K, start).items():
+        labelled = mixture_labels(points, MODEL_FEATURES, fit)
+        out = out.unionByName(labelled.select("ID", F.lit(covariance_type).alias("covariance_type"), "Component"))
     return out
 
 
 def compare_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """K-means, hierarchical (three linkages) and Gaussian mixtures (three
     covariance types) on the same scaled points, scored by silhouette,
-    Davies–Bouldin and Calinski–Harabasz, best silhouette first.
-
-    Silhouettes are measured against a sample of anchors from each cluster.
-    `Approximate` says whether that sample left out any point.
-    """
-    from segmint.operators import evaluation
-    from segmint.operators.hierarchical import LINKAGES, hierarchical_labels
-    from segmint.operators.kmeans import assign_clusters
-    from segmint.operators.mixtures import COVARIANCE_TYPES, fit_mixture, mixture_labels
-
-    points, scaler = _scaled_training_points(spark, tables_dir)
-    points = points.persist()
-    fit = fit_kmeans(points, MODEL_FEATURES, k=DEFAULT_K, n_init=DEFAULT_N_INIT, seed=DEFAULT_SEED,
-                     order_by=MODEL_FEATURES.index("Monetary_RFM"))
-    labelled = assign_clusters(points, MODEL_FEATURES, fit.centroids, "kmeans")
-    labelled = hierarchical_labels(labelled, MODEL_FEATURES, k=DEFAULT_K)
-    for cov in COVARIANCE_TYPES:
-        mix = fit_mixture(points, MODEL_FEATURES, k=DEFAULT_K, covariance_type=cov, start=fit)
-        labelled = mixture_labels(labelled, MODEL_FEATURES, mix, out_col=f"gmm_{cov}")
-    labelled = evaluation.with_point_ids(labelled)
-    models = [("KMeans", f"k={DEFAULT_K}, n_init={DEFAULT_N_INIT}", "kmeans")]
-    models += [("Hierarchical", f"linkage={link}", link) for link in LINKAGES]
-    models += [("GMM", f"covariance_type={cov}", f"gmm_{cov}") for cov in COVARIANCE_TYPES]
-    rows = []
-    for model, config, col in models:
-        silhouette = evaluation.silhouette_estimate(labelled, MODEL_FEATURES, col)
-        stats = evaluation.cluster_stats(labelled, MODEL_FEATURES, col)
-        db, ch = evaluation.davies_bouldin(stats), evaluation.calinski_harabasz(stats)
-        if silhouette.silhouette_mean is None or db is None:
-            continue
-        rows.append((model, config, float(silhouette.silhouette_mean), float(db), float(ch), silhouette.approximate))
-    points.unpersist()
-    schema = "Model string, Config string, Silhouette_Score double, Davies_Bouldin_Index double, Calinski_Harabasz_Index double, Approximate boolean"
-    return spark.createDataFrame(rows, schema).orderBy(F.desc("Silhouette_Score"), "Model", "Config")
+    Davies–Bouldin and Calinski–Harabasz, best silhouette first."""
+    points, _ = _scaled_training_points(spark, tables_dir)
+    points = write_and_reload(points, table_path(spark, "scaled_points", tables_dir))
+    start = fit_kmeans(points, MODEL_FEATURES, k=DEFAULT_K, n_init=DEFAULT_N_INIT, seed=DEFAULT_SEED,
+                       order_by=MODEL_FEATURES.index("Monetary_RFM"))
+    return compare_models(points, MODEL_FEATURES, start, DEFAULT_N_INIT)
 
 
 def train_segmentation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the segment model from raw rows: clean, derive features, scale, fit
-    four clusters, label, evaluate, report and project; saves the model bundle,
-    the snapshots and every report table, and returns the segment summary."""
-    from segmint.operators import evaluation, reports
-    from segmint.operators.pca import fit_pca
-    from segmint.sources.tables import write_and_reload, write_table
-
-    featured = featured_customers(spark, tables_dir)
-    inputs = filled_features(featured.select("ID", *MODEL_FEATURES))
-    scaler, fit = fit_segments(inputs)
+    """Train the segment model from raw rows and return the segment summary.
+
+    Cleans, derives features, scales, fits four clusters, labels, evaluates, compares with
+    other methods, reports and projects. The model and every table are published together
+    as one run (see `segmint.sources.runs`); tables of customers carry their IDs.
+    """
+    run = OutputRun(spark, table_path(spark, "training_run", tables_dir))
+    cleaning = run_cleaning(read_table(spark, tables_dir, "marketing_customers"))
+    cleaned = run.save("cleaned", cleaning.cleaned)
+    cleaning.unpersist()
+    featured = run.save("featured", add_features(cleaned, as_of=DEFAULT_AS_OF))
+
+    scaler, fit = fit_segments(filled_features(featured.select("ID", *MODEL_FEATURES)))
     catalog = read_table(spark, tables_dir, "segment_catalog")
-    names = {int(r["Cluster"]): r["Cluster_Name"] for r in catalog.select("Cluster", "Cluster_Name").collect()}
     k = len(fit.sizes)
-    model = SegmentModel(scaler, list(range(k)), fit.centroids, {c: v for c, v in names.items() if c < k}, k=k)
-    base = table_path(spark, "training_run", tables_dir)
-    model.save(spark, f"{base}/model")
-    labelled = write_and_reload(model.label(featured), f"{base}/named")
-    filled = filled_features(labelled).select(
-        "Cluster", *[c.alias(f) for c, f in zip(scaler.scaled(), MODEL_FEATURES)]
-    )
-    stats = evaluation.cluster_stats(filled, MODEL_FEATURES, "Cluster")
-    estimate = evaluation.silhouette_estimate(filled, MODEL_FEATURES, "Cluster")
-    quality = spark.createDataFrame(
-        [(estimate.silhouette_mean, evaluation.davies_bouldin(stats), evaluation.calinski_harabasz(stats), estimate.approximate)],
-        "Silhouette_Score double, Davies_Bouldin_Index double, Calinski_Harabasz_Index double, approximate boolean",
-    )
-    write_table(quality, f"{base}/quality")
-    for name, frame in reports.insight_reports(labelled, catalog).items():
-        write_table(frame, f"{base}/reports/{name}")
-    pca = fit_pca(filled, MODEL_FEATURES)
-    scores = pca.scores([F.col(f) for f in MODEL_FEATURES])
-    write_table(filled.select("Cluster", *[s.alias(f"PCA{i + 1}") for i, s in enumerate(scores)]), f"{base}/pca_scores")
-    return reports.cluster_summary(labelled)
+    names = {row.Cluster: row.Cluster_Name for row in catalog.filter(F.col("Cluster").between(0, k - 1)).limit(k).collect()}
+    model = SegmentModel(scaler, list(range(k)), fit.centroids, names, k=k)
+    model.save(spark, f"{run.folder}/model")
+    customers = run.save("customers", reports.clv_rows(reports.discount_flags(model.label(featured))))
+
+    points = run.save("scaled_points", quality_jobs.scaled_points(customers, model))
+    stats = evaluation.cluster_stats(points, MODEL_FEATURES, "Cluster")
+    silhouette = evaluation.silhouette_estimate(points, MODEL_FEATURES, "Cluster")
+    indices = (silhouette.silhouette_mean, silhouette.negative_silhouette_pct, evaluation.davies_bouldin(stats), evaluation.calinski_harabasz(stats), silhouette.approximate)
+    run.save("quality", spark.createDataFrame(
+        [indices], "Silhouette_Score double, negative_silhouette_pct double, Davies_Bouldin_Index double, Calinski_Harabasz_Index double, Approximate boolean"
+    ))
+    run.save("model_comparison", compare_models(points, MODEL_FEATURES, fit, DEFAULT_N_INIT))
+
+    tables = reports.insight_reports(customers, catalog) | {
+        "cluster_counts": reports.cluster_counts(customers),
+        "normalized_profile": reports.normalized_profile(customers),
+    }
+    pca = fit_pca(points, MODEL_FEATURES)
+    tables |= {
+        "pca_scores": quality_jobs.projected_points(points, pca),
+        "pca_explained_variance": quality_jobs.explained_variance(spark, pca),
+        "pca_loadings": quality_jobs.loadings(spark, pca),
+        "pca_centroids": quality_jobs.projected_centroids(spark, model, pca),
+    }
+    written = {name: run.save(name, table) for name, table in tables.items()}
+    run.publish()
+    return written["cluster_summary"]
