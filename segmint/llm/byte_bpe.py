@@ -24,12 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from segmint.llm.text_arrays import release_memory
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Lazily built states, and bytes of remembered pieces, before they are forgotten and rebuilt.
-#: Together they take some 150 MB in every Python worker.
+#: Lazily built states, and bytes of remembered pieces for each of them, before they are
+#: forgotten and rebuilt. Together they take up to 250 MB in every Python worker.
 MAX_STATES = 120_000
-MAX_PIECE_BYTES = 4 << 20
+PIECE_BYTES_PER_STATE = 35
 #: Bytes of text whose results are handed to Spark together.
 OUTPUT_BYTES = 1 << 20
 #: Tokens joined before their bytes go through the UTF-8 decoder.
@@ -180,9 +182,10 @@ class Transducer:
 class PieceIds(dict):
     """Piece of text to its packed token ids, filled by the transducer as pieces appear."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = MAX_STATES):
         super().__init__()
-        self.transducer = Transducer(ranks)
+        self.transducer = Transducer(ranks, max_states)
+        self.max_size = PIECE_BYTES_PER_STATE * max_states
         self.ranks = ranks
         self.size = 0
 
@@ -194,7 +197,7 @@ class PieceIds(dict):
     def __missing__(self, piece: str) -> bytes:
         raw = piece.encode("utf-8")
         self.size += len(raw)
-        if self.size > MAX_PIECE_BYTES:
+        if self.size > self.max_size:
             self.clear()
             self.size = len(raw)
         rank = self.ranks.get(raw)
@@ -231,13 +234,14 @@ def decode_column(ids: Column, rank_file: bytes) -> Column:
     return F.pandas_udf(decode, "string")(ids)
 
 
-def encode_documents(docs: DataFrame, rank_file: bytes, text: str = "text", pattern: str = SPLIT_PATTERN, decode: bool = False) -> DataFrame:
+def encode_documents(docs: DataFrame, rank_file: bytes, text: str = "text", pattern: str = SPLIT_PATTERN, decode: bool = False, max_states: int = MAX_STATES) -> DataFrame:
     """`docs` with `token_ids` and `n_tokens` added, and with `decode` also `decoded`, the text of the ids.
 
     `token_ids` are packed as little-endian unsigned 32-bit integers. Each match of
     `pattern` is encoded by itself; special tokens are ordinary text. Null and empty
     text give an empty value. Columns of these names that `docs` already has are
-    replaced. Every row is encoded by itself, whatever its id.
+    replaced. Every row is encoded by itself, whatever its id. Fewer `max_states` take
+    less memory and more time.
     """
     added = [("token_ids", "binary"), ("n_tokens", "long")] + [("decoded", "string")] * decode
     kept = docs.select([F.col(f"`{c}`") for c in docs.columns if c.lower() not in dict(added) or c == text])
@@ -249,8 +253,9 @@ def encode_documents(docs: DataFrame, rank_file: bytes, text: str = "text", patt
     text_at, others_at = kept.columns.index(text), [kept.columns.index(c) for c in names]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         ranks, split = parse_ranks(rank_file), regex.compile(pattern)
-        pieces = PieceIds(ranks)
+        pieces = PieceIds(ranks, max_states)
         token_bytes = {rank: token for token, rank in ranks.items()} if decode else {}
         gc.disable()  # the transducer holds many small objects that stay alive
         try:
@@ -270,5 +275,6 @@ def encode_documents(docs: DataFrame, rank_file: bytes, text: str = "text", patt
         finally:
             pieces.forget()  # Spark keeps the Python process for later tasks
             gc.enable()
+            release_memory()
 
     return kept.mapInArrow(encode, out)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -36,6 +38,19 @@ class Words(NamedTuple):
         return self.data[self.starts[i] : self.ends[i]].tobytes()
 
 
+def release_memory() -> None:
+    """Give memory that is no longer used back to the system.
+
+    Spark keeps Python processes between stages; without this a process holds on to
+    some 100 MB that an earlier stage needed for its arrays.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+    if trim:
+        trim(0)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit hashes over all others."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
