@@ -2,207 +2,93 @@
 
 `exact_quantiles` gives the linearly interpolated quantile (sorted values,
 position (n - 1) * q), the definition pandas and DuckDB's `quantile_cont`
-use, without holding a column's values in one task: Spark's exact
-`percentile` aggregate merges a buffer of every distinct value in a single
-final task, which does not survive a 100 TB column.
-
-Instead, per wanted rank:
-
-1. one aggregate over all columns gives the counts and, from
-   `percentile_approx`, a narrow bracket of values around every wanted rank;
-2. one aggregate counts, exactly, the values below and inside every bracket,
-   which proves the rank lies inside (a failed proof widens the bracket);
-3. one shuffle collects the distinct values inside the proven brackets with
-   their counts, bounded by `max_candidates` per rank, and the driver walks
-   them to the exact rank.
-
-A bracket holding more than `max_candidates` distinct values is narrowed
-again within its bounds, so the driver never receives more than about that
-many (value, count) pairs per rank; a value repeated any number of times
-is one pair.
+use. Spark's own exact `percentile` merges every distinct value of a column in
+one task, so it can't be used on large columns.
+
+Instead, each wanted rank is found by radix selection. The first pass counts the
+values of every column by sign and power of two and finds the bin that holds the
+rank. Each further pass divides that bin's range into BINS equal ones and counts
+again, until a bin holds a single value. Within a power of two, the doubles run out
+after four such passes, however the values are distributed. All ranks of all columns
+share a pass, tasks hold at most BINS counts for each rank, and the driver receives
+one row for each rank and pass.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmint.functions.columns import nan_to_null
 
 DEFAULT_ACCURACY = 10_000
-DEFAULT_MAX_CANDIDATES = 100_000
-
-
-@dataclass
-class _Target:
-    column: int
-    rank: int
-    lo: float = -math.inf
-    hi: float = math.inf
-    below: int = 0
-    inside: int = 0
-    slack: float = 3.0
+#: Ranges that one pass tells apart in each bin of the pass before.
+BINS = 8192
 
 
 def _numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*[nan_to_null(F.col(c).cast("double")).alias(f"c{i}") for i, c in enumerate(columns)])
 
 
-def _in_window(x, lo: float, hi: float):
-    cond = x.isNotNull()
-    if lo != -math.inf:
-        cond = cond & (x >= F.lit(lo))
-    if hi != math.inf:
-        cond = cond & (x <= F.lit(hi))
-    return cond
+def _magnitude(x: Column) -> Column:
+    """A whole number for the sign and power of two of `x`, in the order of the values; 0 for zero."""
+    power = F.least(F.floor(F.log2(F.abs(x))), F.lit(1024)) + 1100
+    return F.when(x == 0, F.lit(0).cast("long")).when(x < 0, -power).otherwise(power)
 
 
-def exact_quantiles(
-    df: DataFrame,
-    columns: list[str],
-    probs: list[float],
-    accuracy: int = DEFAULT_ACCURACY,
-    max_candidates: int = DEFAULT_MAX_CANDIDATES,
-) -> dict[str, list[float | None]]:
+def _values_at(data: DataFrame, ranks: dict[int, set[int]]) -> dict[tuple[int, int], float]:
+    """The value at each (column, rank) of the columns c0, c1, ...; ranks count from 0."""
+    found: dict[tuple[int, int], float] = {}
+    # (column, its range still open) to the ranks wanted there, each with its place in the range.
+    ranges = {(column, None): {rank: rank for rank in wanted} for column, wanted in ranks.items() if wanted}
+    while ranges:
+        numbered, entries = list(ranges), []
+        for number, (column, ends) in enumerate(numbered):
+            x = F.col(f"c{column}")
+            if ends is None:
+                inside, place = x.isNotNull(), _magnitude(x)
+            else:
+                low, high = ends
+                inside, place = x.between(low, high), F.floor((x - low) / (high - low) * BINS)
+            entries.append(F.when(inside, F.struct(F.lit(number).alias("number"), place.alias("bin"), x.alias("x"))))
+        counts = data.select(F.explode(F.array(*entries)).alias("e")).filter("e IS NOT NULL").groupBy("e.number", "e.bin")
+        counts = counts.agg(F.count("*").alias("n"), F.min("e.x").alias("low"), F.max("e.x").alias("high"))
+        upto = F.sum("n").over(Window.partitionBy("number").orderBy("bin"))
+        wanted = F.array(*[F.array(*[F.lit(place).cast("long") for place in ranges[r].values()]) for r in numbered])
+        counts = counts.withColumn("upto", upto).withColumn("before", F.col("upto") - F.col("n"))
+        holds_one = F.exists(F.element_at(wanted, F.col("number") + 1), lambda place: (place >= F.col("before")) & (place < F.col("upto")))
+        narrower: dict[tuple[int, tuple[float, float] | None], dict[int, int]] = {}
+        for row in counts.filter(holds_one).collect():
+            column = numbered[row.number][0]
+            for rank, place in ranges[numbered[row.number]].items():
+                if row.before <= place < row.upto:
+                    if row.low == row.high:
+                        found[column, rank] = row.low
+                    else:
+                        narrower.setdefault((column, (row.low, row.high)), {})[rank] = place - row.before
+        ranges = narrower
+    return found
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, list[float | None]]:
     """Exact interpolated quantiles; nulls and NaN are ignored.
 
     Returns, per column, one value per probability (None for a column with no
     values). The input should be persisted by the caller when it is expensive,
-    since it is scanned three times.
+    since it is scanned up to six times, small whole numbers three times.
     """
     data = _numeric(df, columns)
-    eps = 3.0 / accuracy
-    first = []
-    for i in range(len(columns)):
-        x = F.col(f"c{i}")
-        first.append(F.count(x).alias(f"n{i}"))
-        fractions = []
-        for q in probs:
-            fractions += [max(0.0, q - eps), min(1.0, q + eps)]
-        first.append(F.percentile_approx(x, fractions, accuracy).alias(f"b{i}"))
-    row = data.agg(*first).first()
-
-    counts = [int(row[f"n{i}"]) for i in range(len(columns))]
-    targets: dict[tuple[int, int], _Target] = {}
-    for i in range(len(columns)):
-        n = counts[i]
-        if n == 0:
-            continue
-        bracket = row[f"b{i}"]
-        for j, q in enumerate(probs):
-            pos = (n - 1) * q
-            for r in {math.floor(pos), math.ceil(pos)}:
-                t = targets.setdefault((i, r), _Target(column=i, rank=r))
-                a, b = bracket[2 * j], bracket[2 * j + 1]
-                t.lo = min(a, t.lo) if t.lo != -math.inf else a
-                t.hi = max(b, t.hi) if t.hi != math.inf else b
-
-    pending = list(targets.values())
-    proposals = {id(t): (t.lo, t.hi) for t in pending}
-    for t in pending:
-        t.lo, t.hi = -math.inf, math.inf
-        t.inside = counts[t.column]
-    ready: list[_Target] = []
-    for _ in range(64):
-        if not pending:
-            break
-        # Prove each proposed bracket by exact counts.
-        aggs = []
-        for k, t in enumerate(pending):
-            x = F.col(f"c{t.column}")
-            a, b = proposals[id(t)]
-            base = _in_window(x, t.lo, t.hi)
-            aggs.append(F.count_if(base & (x < F.lit(a))).alias(f"l{k}"))
-            aggs.append(F.count_if(base & (x <= F.lit(b))).alias(f"u{k}"))
-            inside = F.when(base & (x >= F.lit(a)) & (x <= F.lit(b)), x)
-            aggs.append(F.approx_count_distinct(inside, 0.05).alias(f"d{k}"))
-        proof = data.agg(*aggs).first()
-        still = []
-        for k, t in enumerate(pending):
-            a, b = proposals[id(t)]
-            lower, upper = int(proof[f"l{k}"]), int(proof[f"u{k}"])
-            local_rank = t.rank - t.below
-            distinct = None
-            if lower <= local_rank < upper:
-                t.below += lower
-                t.inside = upper - lower
-                t.lo, t.hi = a, b
-                distinct = int(proof[f"d{k}"])
-            else:
-                t.slack *= 4
-            # The gather collects (value, count) pairs, so distinct values bound it.
-            few_values = distinct is not None and (a == b or distinct <= max_candidates // 2)
-            if t.inside <= max_candidates or few_values:
-                ready.append(t)
-            else:
-                still.append(t)
-        pending = still
-        if not pending:
-            break
-        # Narrow the remaining brackets inside their current windows.
-        aggs = []
-        for k, t in enumerate(pending):
-            x = F.col(f"c{t.column}")
-            m = max(t.inside, 1)
-            p = (t.rank - t.below) / max(m - 1, 1)
-            s = t.slack / accuracy + 1.0 / m
-            frac = [max(0.0, p - s), min(1.0, p + s)]
-            masked = F.when(_in_window(x, t.lo, t.hi), x)
-            aggs.append(F.percentile_approx(masked, frac, accuracy).alias(f"p{k}"))
-        approx = data.agg(*aggs).first()
-        for k, t in enumerate(pending):
-            a, b = approx[f"p{k}"]
-            proposals[id(t)] = (a, b)
-    if pending:
-        raise RuntimeError("exact_quantiles: brackets did not converge")
-
-    # Gather the distinct values inside each proven window.
-    tagged = F.array(
-        *[
-            F.when(
-                _in_window(F.col(f"c{t.column}"), t.lo, t.hi),
-                F.struct(F.lit(k).alias("t"), F.col(f"c{t.column}").alias("v")),
-            )
-            for k, t in enumerate(ready)
-        ]
-    )
-    gathered = (
-        data.select(F.explode(tagged).alias("e"))
-        .where(F.col("e").isNotNull())
-        .groupBy("e.t", "e.v")
-        .count()
-        .collect()
-    )
-    by_target: dict[int, list[tuple[float, int]]] = {}
-    for r in gathered:
-        by_target.setdefault(r["t"], []).append((r["v"], r["count"]))
-    value_at: dict[tuple[int, int], float] = {}
-    for k, t in enumerate(ready):
-        want = t.rank - t.below
-        seen = 0
-        for v, c in sorted(by_target.get(k, [])):
-            seen += c
-            if seen > want:
-                value_at[(t.column, t.rank)] = v
-                break
+    counts = data.agg(*[F.count(c) for c in data.columns]).first()
+    places = {i: [(n - 1) * q for q in probs] if n else [] for i, n in enumerate(counts)}
+    values = _values_at(data, {i: {f(p) for p in at for f in (math.floor, math.ceil)} for i, at in places.items()})
 
-    out: dict[str, list[float | None]] = {}
-    for i, name in enumerate(columns):
-        n = counts[i]
-        vals: list[float | None] = []
-        for q in probs:
-            if n == 0:
-                vals.append(None)
-                continue
-            pos = (n - 1) * q
-            lo_v = value_at[(i, math.floor(pos))]
-            hi_v = value_at[(i, math.ceil(pos))]
-            vals.append(lo_v + (hi_v - lo_v) * (pos - math.floor(pos)))
-        out[name] = vals
-    return out
+    def quantile(column: int, place: float) -> float:
+        low, high = values[column, math.floor(place)], values[column, math.ceil(place)]
+        return low if low == high else low + (high - low) * (place - math.floor(place))
+
+    return {name: [quantile(i, p) for p in places[i]] or [None] * len(probs) for i, name in enumerate(columns)}
 
 
 def approx_quantiles(

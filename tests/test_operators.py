@@ -13,7 +13,7 @@ from segmint.functions.columns import rnd
 from segmint.functions.dates import parse_iso_timestamp, whole_days_until
 from segmint.operators import cleaning, evaluation, reports
 from segmint.operators.hierarchical import hierarchical_labels
-from segmint.operators.kmeans import fit_kmeans
+from segmint.operators.kmeans import fit_kmeans, task_count
 from segmint.operators.mixtures import COVARIANCE_TYPES, fit_mixture, mixture_labels
 from segmint.operators.pca import fit_pca
 from segmint.operators.quantiles import approx_quantiles, exact_quantiles
@@ -76,15 +76,30 @@ def test_iqr_fences_and_clip(spark):
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_exact_quantiles_equal_numpy(spark, seed):
     rng = np.random.default_rng(seed)
-    # Heavy ties and a long tail, so brackets hold repeated values.
+    # Heavy ties and a long tail, so ranges hold repeated values.
     values = np.concatenate([rng.integers(0, 50, 3000).astype(float), rng.pareto(1.5, 500) * 100])
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
     probs = [0.0, 0.25, 0.5, 0.75, 1.0, 0.333]
-    got = exact_quantiles(df, ["x"], probs, accuracy=100, max_candidates=50)["x"]
+    got = exact_quantiles(df, ["x"], probs)["x"]
     want = np.quantile(values, probs, method="linear")
     assert np.allclose(got, want, rtol=1e-12, atol=1e-12)
 
 
+def test_exact_quantiles_of_values_of_any_size(spark):
+    """Every rank is found among neighbouring doubles, the smallest and largest ones, and both zeros."""
+    near_one = [1.0]
+    for _ in range(20):
+        near_one.append(math.nextafter(near_one[-1], 2))
+    extremes = [-math.inf, -1.7e308, -1.2e308, -5e-324, -0.0, 0.0, 5e-324, 1e-323, 2.2e-308, 1.5e308, 1.7e308, math.inf]
+    values = sorted(near_one + extremes + [-x for x in near_one])
+    rows = [(x, None) for x in values[::-1]] + [(None, None), (math.nan, None)]
+    probs = [i / (len(values) - 1) for i in range(len(values))]
+    ranks = [i for i, q in enumerate(probs) if (len(values) - 1) * q == i]
+    got = exact_quantiles(spark.createDataFrame(rows, "x double, nothing double"), ["x", "nothing"], [probs[i] for i in ranks])
+    assert len(ranks) > 40
+    assert got == {"x": [values[i] for i in ranks], "nothing": [None] * len(ranks)}
+
+
 def test_approx_quantiles_within_rank_bound(spark):
     values = np.arange(10_000, dtype=float)
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
@@ -170,3 +185,7 @@ def test_mixtures_find_planted_groups(spark):
         fit = fit_mixture(df, ["a", "b"], covariance_type=covariance_type, start=start)
         pairs = mixture_labels(df, ["a", "b"], fit).groupBy("planted", "Component").count().collect()
         assert fit.converged and sorted(r["count"] for r in pairs) == [150] * 4
+
+
+def test_tasks_follow_the_cores_until_they_would_be_too_large():
+    assert [task_count(rows, cores=100) for rows in (0, 50_000, 100_000_000, 1_000_000_000, 10_000_000_000)] == [1, 3, 400, 400, 2500]
