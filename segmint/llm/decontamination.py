@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmint.llm.row_ids import judged_by_row
 from segmint.llm.staging import id_list, staged
 from segmint.llm.text_arrays import Words, find_words, summed_over_words, text_blocks
 
@@ -250,5 +251,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """`docs` without the documents that hold a benchmark item."""
-    return docs.join(id_list(find_contamination(docs, benchmark).select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    """`docs` without the documents that hold a benchmark item. Rows that share an id are judged one by one."""
+
+    def keep(docs: DataFrame) -> DataFrame:
+        return docs.join(id_list(find_contamination(docs, benchmark).select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+
+    return judged_by_row(docs, keep)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from segmint.llm.row_ids import judged_by_row
 from segmint.llm.staging import id_list, staged
 
 WHITESPACE_RUN = r"[\x20\x09-\x0D]+"
@@ -64,6 +65,13 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
 
 def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """`docs` without the rows whose text stays elsewhere. Rows without an id can't be named and stay."""
-    dropped = exact_duplicates(docs, doc_id, text).filter(~F.col("kept")).select(F.col("doc_id").alias(doc_id))
-    return docs.join(id_list(dropped), doc_id, "left_anti").select(docs.columns)
+    """`docs` with one row for each text, that with the smallest id.
+
+    Of rows that share this id, and of rows without any id, one stays as well.
+    """
+
+    def keep(docs: DataFrame) -> DataFrame:
+        dropped = exact_duplicates(docs, doc_id, text).filter(~F.col("kept")).select(F.col("doc_id").alias(doc_id))
+        return docs.join(id_list(dropped), doc_id, "left_anti").select(docs.columns)
+
+    return judged_by_row(docs, keep, doc_id)

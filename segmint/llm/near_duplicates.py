@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmint.llm.components import connected_components
+from segmint.llm.row_ids import judged_by_row
 from segmint.llm.staging import id_list, staged
 from segmint.llm.text_arrays import Words, find_words, mix, summed_over_words, text_blocks
 
@@ -166,6 +167,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """`docs` with only the smallest id of each group of near duplicates."""
-    copies = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(id_list(copies), "doc_id", "left_anti").select(docs.columns)
+    """`docs` with only the smallest id of each group of near duplicates; one row of it where ids repeat."""
+
+    def keep(docs: DataFrame) -> DataFrame:
+        copies = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id")
+        return docs.join(id_list(copies), "doc_id", "left_anti").select(docs.columns)
+
+    return judged_by_row(docs, keep)

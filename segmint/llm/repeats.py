@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmint.llm.row_ids import GIVEN_ID, renumbered
 from segmint.llm.staging import staged
 from segmint.llm.text_arrays import mix, powers, text_blocks
 
@@ -166,9 +167,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     A byte goes if a LENGTH-byte string over it also starts in a document with a
     smaller id. Strings are judged on the input; repeats inside one document stay.
-    Null text is empty, and texts under LENGTH bytes stay whole.
+    Null text is empty, and texts under LENGTH bytes stay whole. Where ids repeat or are
+    missing, every row is a document of its own; one with a missing id comes after all
+    others, and rows with the same id follow each other in any order.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = renumbered(docs)
+    if rows is not None:
+        cut = remove_repeats(rows)
+        return cut.join(rows.drop("text"), "doc_id").select(F.col(GIVEN_ID).alias("doc_id"), *cut.columns[1:])
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // BYTES_PER_PART + 1)
 

@@ -73,13 +73,13 @@ def kd_shards(docs: DataFrame, size: Column, dimensions: dict[str, Column], targ
 
     `dimensions` are columns of type long; null sorts first. Give the `target_bytes` of
     a shard or the `depth` of the tree, which makes 2 ** depth shards. Rows alike in
-    all dimensions are dealt by a hash of id and size, so a hot value is split too.
+    all dimensions, even identical ones, are dealt by a hash, so a hot value is split too.
     An empty table gives no rows.
     """
     names = [f"d{i}" for i in range(len(dimensions))]
     slim = staged(
         docs.select(F.col(doc_id).alias("doc_id"), size.cast("long").alias("size"), *[c.alias(n) for n, c in (keep or {}).items()],
-                    *[c.cast("long").alias(n) for n, c in zip(names, dimensions.values())]),
+                    *[c.cast("long").alias(n) for n, c in zip(names, dimensions.values())], F.monotonically_increasing_id().alias("row")),
         "shard-rows",
     )
     spans = slim.agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"), *[f(n).alias(f.__name__ + n) for n in names for f in (F.min, F.max)]).first()
@@ -88,7 +88,7 @@ def kd_shards(docs: DataFrame, size: Column, dimensions: dict[str, Column], targ
     if depth > MAX_DEPTH:
         raise ValueError(f"{2**depth} shards; at most {2**MAX_DEPTH} can be made at once")
 
-    tie = F.xxhash64("doc_id", "size", *(keep or {})).bitwiseAND((1 << BITS) - 1)
+    tie = F.xxhash64("doc_id", "row").bitwiseAND((1 << BITS) - 1)
     rows = slim.withColumn("tie", tie).withColumn("node", F.lit(0))
     for n in names:
         least, most = spans["min" + n] or 0, spans["max" + n] or 0

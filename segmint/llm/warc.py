@@ -40,15 +40,15 @@ def payload_digest(payload: Column) -> Column:
 
 
 def resolve_revisits(headers: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """(page_id, refers_to) of each page whose payload an earlier page has, by `payload_digest`.
+    """(page_id, payload_digest, refers_to) of each page whose payload an earlier page has.
 
     The smallest page id of equal payloads is the original. Payloads under
-    `min_bytes` are never revisits, nor are pages without an id.
+    `min_bytes` are never revisits, nor are pages without an id or with the original's id.
     """
     headers = headers.filter(F.col("payload_bytes") >= min_bytes).select("page_id", "payload_digest")
     originals = headers.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
     originals = originals.filter("n > 1").drop("n")
-    return headers.join(originals, "payload_digest").filter("page_id > refers_to").select("page_id", "refers_to").distinct()
+    return headers.join(originals, "payload_digest").filter("page_id > refers_to").select("page_id", "payload_digest", "refers_to").distinct()
 
 
 def _one_line(value: Column) -> Column:
@@ -82,7 +82,8 @@ def record_text(payload: Column, written_at: Column) -> Column:
 def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     """Write `pages` (page_id, url, html) as gzipped WARC files into the folder `path`.
 
-    Null html is an empty payload, a null url gives no target header. Spark's own
+    Null html is an empty payload, a null url gives no target header. Every row becomes
+    a record, also where page ids repeat or are missing. Spark's own
     writer commits the files, so a lost executor leaves no partial archive.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
@@ -92,7 +93,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     )
     revisits = resolve_revisits(pages, min_bytes)
     now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    records = pages.join(revisits, "page_id", "left").select(record_text(F.col("html"), now).alias("value"))
+    records = pages.join(revisits, ["page_id", "payload_digest"], "left").select(record_text(F.col("html"), now).alias("value"))
     # Two line breaks end a record, so they are the writer's line separator.
     records.write.option("lineSep", CRLF * 2).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
