@@ -64,13 +64,10 @@ def fit_segments(
 
 def kmeans_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four segments by k-means (best of ten seeded restarts) on robust-scaled
-    features; the fitted scaler and centres are saved as a model bundle."""
+    features; the fitted scaler and centres are saved as a model bundle without segment names."""
     scaler, fit = fit_segments(model_inputs(spark, tables_dir))
-    catalog = read_table(spark, tables_dir, "segment_catalog")
-    names = {int(r["Cluster"]): r["Cluster_Name"] for r in catalog.select("Cluster", "Cluster_Name").collect()}
     k = len(fit.sizes)
-    model = SegmentModel(scaler, list(range(k)), fit.centroids, {c: n for c, n in names.items() if c < k}, k=k)
-    model.save(spark, table_path(spark, "trained_model", tables_dir))
+    SegmentModel(scaler, list(range(k)), fit.centroids, k=k).save(spark, table_path(spark, "trained_model", tables_dir))
     rows = [(j, [float(v) for v in fit.centroids[j]], fit.sizes[j], fit.within_ss[j]) for j in range(k)]
     return spark.createDataFrame(rows, "Cluster int, centroid array<double>, size bigint, within_ss double").orderBy(
         F.col("Cluster")

@@ -15,6 +15,7 @@ from segmint.plans.segment_jobs import saved_model
 from segmint.session import table_path
 from segmint.sources.tables import table_location
 from segmint.streaming.score_requests import REQUEST_SCHEMA, score_requests, stream_source_path
+from segmint.streaming.state import disk_backed_state
 
 COUNTS = ["requests", "rejected", "raw_requests"]
 COUNTS_SCHEMA = "hour timestamp_ntz, client_id string, requests bigint, rejected bigint, raw_requests bigint, batch bigint"
@@ -41,14 +42,15 @@ def run_request_monitor(
     def write(counts: DataFrame, batch: int) -> None:
         counts.write.mode("overwrite").parquet(f"{output_path}/batch={batch}")
 
-    query = (
+    updates = (
         hourly_counts(requests, model)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .foreachBatch(write)
-        .start()
     )
+    with disk_backed_state(spark):
+        query = updates.start()
     query.awaitTermination()
 
 

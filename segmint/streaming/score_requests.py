@@ -5,7 +5,7 @@ against the rule set of its endpoint (raw records for `/predict-raw`,
 engineered records otherwise) and scored with the model inlined as literals,
 so the per-request work is one stateless projection. Every request id is
 scored once, however late or often it arrives, so the ids seen are kept as state
-without a time limit. Results are appended to a Parquet table; the checkpoint
+on disk, without a time limit. Results are appended to a Parquet table; the checkpoint
 makes a restart after a stop neither lose nor repeat rows.
 """
 
@@ -22,6 +22,7 @@ from segmint.operators.scoring import SegmentModel
 from segmint.operators.validation import engineered_rules, errors_column, is_finite, raw_rules
 from segmint.schema import ENGINEERED_FIELD_TYPES, RAW_FIELD_TYPES
 from segmint.sources.json_records import is_json_object, json_text_schema, typed_fields
+from segmint.streaming.state import disk_backed_state
 
 RESULT_COLUMNS = [
     "request_id",
@@ -103,14 +104,15 @@ def run_request_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_path)
-    query = (
+    results = (
         score_requests(stream.dropDuplicates(["request_id"]), model)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
-        .start(output_path)
     )
+    with disk_backed_state(spark):
+        query = results.start(output_path)
     query.awaitTermination()
 
 

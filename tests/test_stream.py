@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pandas as pd
@@ -17,6 +18,8 @@ def test_stream_equals_batch_and_restarts_cleanly(spark, data_root, tmp_path):
     out, checkpoint = str(tmp_path / "results"), str(tmp_path / "checkpoint")
     source = stream_source_path(table_location(tables, "score_requests"))
     run_request_stream(spark, source, REQUEST_SCHEMA, model, out, checkpoint)
+    assert glob.glob(f"{checkpoint}/state/**/*.changelog", recursive=True)
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     first = spark.read.parquet(out).toPandas()
     run_request_stream(spark, source, REQUEST_SCHEMA, model, out, checkpoint)
     second = spark.read.parquet(out).toPandas()
