@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from segmint.operators import evaluation, reports
 from segmint.operators.cleaning import run_cleaning
-from segmint.operators.comparison import compare_models, fit_mixtures
+from segmint.operators.comparison import compare_models, compare_segment_counts, fit_mixtures
 from segmint.operators.features import add_features, filled_features
 from segmint.operators.kmeans import KMeansFit, fit_kmeans
 from segmint.operators.mixtures import mixture_labels
@@ -74,6 +74,16 @@ def kmeans_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def choose_segment_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and quality of segmentations with 2 to 10 segments, to choose their number before training."""
+    points, _ = _scaled_training_points(spark, tables_dir)
+    points = points.persist()
+    try:
+        return compare_segment_counts(points, MODEL_FEATURES, range(2, 11), DEFAULT_N_INIT, DEFAULT_SEED, MODEL_FEATURES.index("Monetary_RFM"))
+    finally:
+        points.unpersist()
+
+
 def _scaled_training_points(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ScalerModel]:
     inputs = model_inputs(spark, tables_dir)
     scaler = fit_robust_scaler(inputs, MODEL_FEATURES)
