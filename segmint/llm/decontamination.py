@@ -3,9 +3,11 @@
 Passages of all documents are TF-IDF vectors over hashed words. A randomised singular
 value decomposition, sketched by every task over its own passages, gives a small
 latent space in which all directions weigh the same. Document passages near a
-benchmark passage there are candidates. A candidate counts when the item and the text
-around the passage share a long enough common subsequence of words, and the item's
-end, where its answer stands, is present too.
+benchmark passage there are candidates; short items are compared with passages of
+about their own length, so that other words around them don't hide them. A candidate
+counts when the item and the text around the passage share a long enough common
+subsequence of words, and the item's end, where its answer stands, is present too. An
+item that is nearly whole counts without its end.
 """
 
 from __future__ import annotations
@@ -27,11 +29,19 @@ LATENT = 48
 #: Words in a step, and steps in a passage. Successive passages begin one step apart.
 STEP = 8
 STEPS = 3
+#: The steps of shorter items: up to so many words, steps of so many.
+SHORT_ITEMS = {3: 1, 8: 2, 12: 3, 19: 5}
 #: Words this much more frequent than one in e ** COMMON words carry no weight.
 COMMON = 3.0
 COSINE = 0.55
+#: The same for passages of three words, in which an item may be a single one.
+WORD_COSINE = 0.25
 #: Share of the item's words in the common subsequence, and of its last words in the text.
 COMMON_SHARE = 0.6
+#: Words that must be common at least, or all of a shorter item; fewer meet by chance.
+COMMON_WORDS = 4
+#: Share in the common subsequence from which the last words may be missing.
+WHOLE_SHARE = 0.75
 ANSWER_WORDS = 8
 ANSWER_SHARE = 0.5
 #: Benchmark passages compared at a time, which bounds what is broadcast.
@@ -45,14 +55,19 @@ def _features(words: Words) -> np.ndarray:
     return (words.hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
 
 
-def _steps(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text and first word of every step, and its STEP features in columns; one past the last feature stands for no word."""
-    sizes = -(-np.diff(words.bounds) // STEP)
+def _step_of(n_words: int) -> int:
+    """Words in a step of the passages that an item of `n_words` is compared with."""
+    return next((step for longest, step in SHORT_ITEMS.items() if n_words <= longest), STEP)
+
+
+def _steps(words: Words, step: int = STEP) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text and first word of every step, and its `step` features in columns; one past the last feature stands for no word."""
+    sizes = -(-np.diff(words.bounds) // step)
     text = np.repeat(np.arange(len(sizes)), sizes)
     place = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    first = words.bounds[:-1][text] + STEP * place
+    first = words.bounds[:-1][text] + step * place
     found = np.append(_features(words), 1 << FEATURE_BITS)
-    at = first + np.arange(STEP)[:, None]
+    at = first + np.arange(step)[:, None]
     return text, first, found[np.where(at < words.bounds[1:][text], at, len(found) - 1)]
 
 
@@ -106,16 +121,18 @@ def latent_weights(docs: DataFrame, seed: int = 7) -> np.ndarray:
     basis, _ = np.linalg.qr(sketched)
     spread = basis.T @ sketched @ np.linalg.pinv(basis.T @ random)
     values, turn = np.linalg.eigh((spread + spread.T) / 2)
-    scale = 1 / np.sqrt(np.maximum(values, max(values.max(), 1e-9) * 1e-6))
+    # A small table has fewer directions than the space; the others hold nothing but rounding errors.
+    real = values > max(values.max(), 1e-9) * 1e-4
+    scale = np.where(real, 1 / np.sqrt(np.where(real, values, 1)), 0)
     return _with_no_word(idf * (basis @ turn) * scale)
 
 
-def _near(own: np.ndarray, vectors: np.ndarray, rows: int = 512) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of rows of the two arrays whose cosine reaches COSINE; `rows` at a time stay in the processor's cache."""
+def _near(own: np.ndarray, vectors: np.ndarray, cosine: float, rows: int = 512) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of the two arrays whose cosine reaches `cosine`; `rows` at a time stay in the processor's cache."""
     for i in range(0, len(own), rows):
         cosines = own[i : i + rows] @ vectors.T
-        some = np.flatnonzero(cosines.max(axis=1) >= COSINE)
-        row, j = np.nonzero(cosines[some] >= COSINE)
+        some = np.flatnonzero(cosines.max(axis=1) >= cosine)
+        row, j = np.nonzero(cosines[some] >= cosine)
         for k in range(0, len(row), PAIRS_AT_ONCE):
             yield i + some[row[k : k + PAIRS_AT_ONCE]], j[k : k + PAIRS_AT_ONCE]
 
@@ -163,8 +180,22 @@ class _Items(NamedTuple):
             return sizes - np.bitwise_count(bits[item] & ~around).sum(axis=1, dtype=np.int64)
 
         sizes = self.sizes[item]
-        answers = np.minimum(sizes, ANSWER_WORDS)
-        return (present(self.whole, sizes) / sizes >= COMMON_SHARE) & (present(self.answer, answers) >= ANSWER_SHARE * answers)
+        return is_found(sizes, present(self.whole, sizes), present(self.answer, np.minimum(sizes, ANSWER_WORDS)))
+
+
+class _Search(NamedTuple):
+    """Items with steps of one length, their passages' vectors, and the number of each passage's item."""
+
+    step: int
+    items: _Items
+    of_item: np.ndarray
+    vectors: np.ndarray
+
+
+def is_found(size: np.ndarray, common: np.ndarray, answer: np.ndarray) -> np.ndarray:
+    """Whether `common` words in order and `answer` of its last words are enough of an item of `size` words."""
+    enough = common >= np.maximum(COMMON_SHARE * size, np.minimum(size, COMMON_WORDS))
+    return enough & ((answer >= ANSWER_SHARE * np.minimum(size, ANSWER_WORDS)) | (common >= WHOLE_SHARE * size))
 
 
 def common_subsequence(item: list[int], text: list[int]) -> int:
@@ -180,62 +211,81 @@ def common_subsequence(item: list[int], text: list[int]) -> int:
     return len(item) - unmatched.bit_count()
 
 
+def _searches(benchmark: DataFrame, weights: np.ndarray) -> Iterator[list[_Search]]:
+    """What to look for, in portions of about PASSAGES_AT_ONCE passages; only one portion is in memory."""
+    portion: dict[int, list[tuple[int, Words, np.ndarray]]] = {}
+    passages = 0
+
+    def ready() -> list[_Search]:
+        searches = []
+        for step, rows in portion.items():
+            features = [_features(words) for _, words, _ in rows]
+            bits = [np.array([_word_bits(f[-last:, None])[0] for f in features]) for last in (0, ANSWER_WORDS)]
+            items = _Items([i for i, _, _ in rows], [words.hashes.tolist() for _, words, _ in rows], np.array([len(f) for f in features]), *bits)
+            of_item = np.repeat(np.arange(len(rows)), [len(own) for _, _, own in rows])
+            searches.append(_Search(step, items, of_item, np.concatenate([own for _, _, own in rows])))
+        return searches
+
+    for row in benchmark.select("item_id", "text").toLocalIterator():
+        data = np.frombuffer((row.text or "").encode(), np.uint8)
+        words = find_words(data, np.array([0, len(data)]), lower=True)
+        if row.item_id is None or not len(words.starts):
+            continue
+        step = _step_of(len(words.starts))
+        text, first, found = _steps(words, step)
+        own = _passages(text, found, weights)[: max(1, len(first) - STEPS + 1)]
+        portion.setdefault(step, []).append((row.item_id, words, own))
+        passages += len(own)
+        if passages >= PASSAGES_AT_ONCE:
+            yield ready()
+            portion, passages = {}, 0
+    if portion:
+        yield ready()
+
+
+def _matches(words: Words, search: _Search, weights: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    """(number of the text, item id, share of the item found) of the items in a block of texts; some repeatedly."""
+    step, items, of_item, vectors = search
+    text, first, found = _steps(words, step)
+    runs, steps = _Runs(_word_bits(found)), np.searchsorted(text, np.arange(len(words.bounds)))
+    for passages, near in _near(_passages(text, found, weights), vectors, COSINE if step > 1 else WORD_COSINE):
+        numbers = of_item[near]
+        reach = -(-items.sizes[numbers] // step)
+        low = np.maximum(steps[text[passages]], passages - reach)
+        high = np.minimum(steps[text[passages] + 1], passages + STEPS + reach)
+        possible = items.possible(numbers, runs.words(low, high))
+        for passage, number in zip(passages[possible], numbers[possible]):
+            item = items.hashes[number]
+            begin, end = words.bounds[text[passage]], words.bounds[text[passage] + 1]
+            around = words.hashes[max(begin, first[passage] - len(item)) : min(end, first[passage] + step * STEPS + len(item))].tolist()
+            present = set(around)
+            common = common_subsequence(item, around)
+            if is_found(len(item), common, sum(w in present for w in item[-ANSWER_WORDS:])):
+                yield int(text[passage]), items.ids[number], common / len(item)
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, overlap) of each benchmark item in a document; overlap is the item's share found.
 
     Every passage of every document is compared with every benchmark passage. Texts and
-    items without words match nothing. Letters A-Z match either case.
+    items without words match nothing, nor do items of nothing but very common words.
+    Letters A-Z match either case.
     """
     docs = docs.select("doc_id", "text")
     weights = latent_weights(docs)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
-    ids, hashes, sets, of_item, vectors = [], [], [], [], []
-    for row in benchmark.select("item_id", "text").toLocalIterator():
-        data = np.frombuffer((row.text or "").encode(), np.uint8)
-        words = find_words(data, np.array([0, len(data)]), lower=True)
-        if row.item_id is not None and len(words.starts):
-            text, first, found = _steps(words)
-            own = _passages(text, found, weights)
-            own = own[: max(1, len(first) - STEPS + 1)]
-            of_item += [len(ids)] * len(own)
-            vectors.append(own)
-            ids.append(row.item_id)
-            hashes.append(words.hashes.tolist())
-            sets.append([_word_bits(part[:, None])[0] for part in (_features(words), _features(words)[-ANSWER_WORDS:])])
-
-    def search(of_item: np.ndarray, vectors: np.ndarray) -> DataFrame:
-        used = slice(of_item[0], of_item[-1] + 1)
-        items = _Items(ids[used], hashes[used], np.array([len(h) for h in hashes[used]]), *np.array(sets[used]).transpose(1, 0, 2))
-        wanted = docs.sparkSession.sparkContext.broadcast((of_item - of_item[0], vectors, items))
-
-        def matches(words: Words) -> Iterator[tuple[int, int, float]]:
-            of_item, vectors, items = wanted.value
-            text, first, found = _steps(words)
-            runs, steps = _Runs(_word_bits(found)), np.searchsorted(text, np.arange(len(words.bounds)))
-            for passages, near in _near(_passages(text, found, shared.value), vectors):
-                numbers = of_item[near]
-                reach = -(-items.sizes[numbers] // STEP)
-                low = np.maximum(steps[text[passages]], passages - reach)
-                high = np.minimum(steps[text[passages] + 1], passages + STEPS + reach)
-                possible = items.possible(numbers, runs.words(low, high))
-                for passage, number in zip(passages[possible], numbers[possible]):
-                    item = items.hashes[number]
-                    begin, end = words.bounds[text[passage]], words.bounds[text[passage] + 1]
-                    around = words.hashes[max(begin, first[passage] - len(item)) : min(end, first[passage] + STEP * STEPS + len(item))].tolist()
-                    present = set(around)
-                    answer = item[-ANSWER_WORDS:]
-                    if sum(w in present for w in answer) >= ANSWER_SHARE * len(answer):
-                        share = common_subsequence(item, around) / len(item)
-                        if share >= COMMON_SHARE:
-                            yield int(text[passage]), items.ids[number], share
+    def found_of(searches: list[_Search]) -> DataFrame:
+        wanted = docs.sparkSession.sparkContext.broadcast(searches)
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 best: dict[tuple[int, int], float] = {}
                 for start, data, bounds in text_blocks(batch.column(1)):
-                    for text, item_id, share in matches(find_words(data, bounds, lower=True)):
-                        best[start + text, item_id] = max(share, best.get((start + text, item_id), 0))
+                    words = find_words(data, bounds, lower=True)
+                    for search in wanted.value:
+                        for text, item_id, share in _matches(words, search, shared.value):
+                            best[start + text, item_id] = max(share, best.get((start + text, item_id), 0))
                 rows = pa.array([i for i, _ in best], pa.int64())
                 columns = [batch.column(0).take(rows), pa.array([j for _, j in best], pa.int64()), pa.array(best.values(), pa.float64())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "overlap"])
@@ -243,10 +293,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return docs.mapInArrow(compare, "doc_id long, item_id long, overlap double")
 
     found = docs.select("doc_id", F.lit(None).cast("long").alias("item_id"), F.lit(None).cast("double").alias("overlap")).limit(0)
-    if ids:
-        of_item, vectors = np.array(of_item), np.concatenate(vectors)
-        for i in range(0, len(of_item), PASSAGES_AT_ONCE):
-            found = found.unionByName(search(of_item[i : i + PASSAGES_AT_ONCE], vectors[i : i + PASSAGES_AT_ONCE]))
+    for searches in _searches(benchmark, weights):
+        found = found.unionByName(found_of(searches))
     return staged(found, "contamination").groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"))
 
 

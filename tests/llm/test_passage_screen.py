@@ -21,9 +21,8 @@ def test_screen_keeps_every_item_whose_words_are_present():
         items = decontamination._Items([1], [item.tolist()], np.array([size]), whole, answer)
         for _ in range(50):
             around = item[rng.random(size) < rng.random()]
-            enough = len(around) and np.isin(item, around).mean() >= decontamination.COMMON_SHARE
             ends = item[-decontamination.ANSWER_WORDS :]
-            if enough and np.isin(ends, around).sum() >= decontamination.ANSWER_SHARE * len(ends):
+            if decontamination.is_found(size, np.isin(item, around).sum(), np.isin(ends, around).sum()):
                 assert items.possible(np.array([0]), decontamination._word_bits(around[:, None]))[0]
 
 
