@@ -49,6 +49,10 @@ PASSAGES_AT_ONCE = 20_000
 #: Candidates screened at a time, and 64-bit words of the sets they are screened with.
 PAIRS_AT_ONCE = 65_536
 SET_WORDS = 16
+#: Where each hashed word stands in these sets. The last is for no word and has no bit.
+PLACE_IN_SET = np.arange((1 << FEATURE_BITS) + 1) // 64 % SET_WORDS
+BIT_IN_SET = np.uint64(1) << (np.arange((1 << FEATURE_BITS) + 1) % 64).astype(np.uint64)
+BIT_IN_SET[-1] = 0
 
 
 def _features(words: Words) -> np.ndarray:
@@ -129,20 +133,24 @@ def latent_weights(docs: DataFrame, seed: int = 7) -> np.ndarray:
 
 def _near(own: np.ndarray, vectors: np.ndarray, cosine: float, rows: int = 512) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows of the two arrays whose cosine reaches `cosine`; `rows` at a time stay in the processor's cache."""
+    found, waiting = [], 0
     for i in range(0, len(own), rows):
-        cosines = own[i : i + rows] @ vectors.T
-        some = np.flatnonzero(cosines.max(axis=1) >= cosine)
-        row, j = np.nonzero(cosines[some] >= cosine)
-        for k in range(0, len(row), PAIRS_AT_ONCE):
-            yield i + some[row[k : k + PAIRS_AT_ONCE]], j[k : k + PAIRS_AT_ONCE]
+        near = i * len(vectors) + np.flatnonzero(own[i : i + rows] @ vectors.T >= cosine)
+        found.append(near)
+        waiting += len(near)
+        if waiting >= PAIRS_AT_ONCE or i + rows >= len(own):
+            pairs = np.concatenate(found)
+            for k in range(0, len(pairs), PAIRS_AT_ONCE):
+                yield np.divmod(pairs[k : k + PAIRS_AT_ONCE], len(vectors))
+            found, waiting = [], 0
 
 
 def _word_bits(features: np.ndarray) -> np.ndarray:
     """The set of words in each column of `features` as SET_WORDS * 64 bits. Different words may share a bit."""
     bits = np.zeros((features.shape[1], SET_WORDS), np.uint64)
+    flat, begin = bits.ravel(), np.arange(0, bits.size, SET_WORDS)
     for row in features:
-        column = np.flatnonzero(row < 1 << FEATURE_BITS)
-        bits[column, row[column] // 64 % SET_WORDS] |= np.uint64(1) << (row[column] % 64).astype(np.uint64)
+        flat[begin + PLACE_IN_SET[row]] |= BIT_IN_SET[row]
     return bits
 
 
