@@ -70,6 +70,7 @@ def powers(n: int, inverse: bool = False) -> np.ndarray:
 
 def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(index of the first text, bytes, bounds of each text in them) of successive texts; null is empty."""
+    release_memory()  # of the batch or the stage before
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_binary()).fill_null(b"")
