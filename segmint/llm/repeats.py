@@ -62,6 +62,8 @@ class _Sample:
 
 
 ENTRY = "part int, ids array<long>, doc binary, place binary, seed binary, key binary, known_doc binary, known_place binary, mixed_doc binary, mixed_place binary"
+#: The entries as they are shuffled.
+PACKED = ENTRY.replace("array<long>", "binary")
 FLAG = "doc_id long, place int, repeats boolean"
 
 
@@ -114,6 +116,38 @@ def _entries(ids: pa.Array, doc: np.ndarray, place: np.ndarray, seed: np.ndarray
         yield pa.RecordBatch.from_arrays([*arrays, *(pa.array(c, pa.binary()) for c in columns[2:])], [f.split()[0] for f in ENTRY.split(", ")])
 
 
+def _packed(values: np.ndarray, steps: bool = False) -> bytes:
+    """Integers with their first bytes together, then their second ones and so on.
+
+    The upper bytes of small numbers are all zero, so they take no room once compressed.
+    Numbers that mostly rise in small `steps` are kept as these.
+    """
+    if steps:
+        values = np.diff(values, prepend=values.dtype.type(0))
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(data: pa.Scalar, kind: type, steps: bool = False) -> np.ndarray:
+    by_place = np.frombuffer(data.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    values = np.ascontiguousarray(by_place.T).view(kind).ravel()
+    return np.cumsum(values, dtype=kind) if steps else values
+
+
+def _packed_entries(entries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of `_entries` in less room.
+
+    Half the bits of a seed are enough, as it only says which keys to compare. It is left
+    out where it is the key.
+    """
+    for batch in entries:
+        rows = []
+        for row in range(batch.num_rows):
+            doc, place, seed, key, *settled = (np.frombuffer(batch.column(i)[row].as_buffer(), kind) for i, kind in enumerate([np.uint32, np.uint32, np.uint64, np.uint64, *[np.uint32] * 4], 2))
+            seeds = b"" if np.array_equal(seed, key) else _packed((seed >> np.uint64(32)).astype(np.uint32))
+            rows.append((_packed(batch.column(1)[row].values.to_numpy(), steps=True), _packed(doc, steps=True), _packed(place), seeds, _packed(key), *(_packed(a, steps=i % 2 == 0) for i, a in enumerate(settled))))
+        yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.binary()) for c in zip(*rows))], batch.schema.names)
+
+
 def _compare(entries: DataFrame, parts: int) -> DataFrame:
     """Positions whose key a smaller document has (`repeats`), or whose seed has other keys too (not `repeats`)."""
 
@@ -124,11 +158,9 @@ def _compare(entries: DataFrame, parts: int) -> DataFrame:
         gathered = []
         for batch in batches:
             for row in range(batch.num_rows):
-                ids = batch.column(1)[row].values.to_numpy()
-                doc, place, seed, key, known_doc, known_place, mixed_doc, mixed_place = (
-                    np.frombuffer(batch.column(i)[row].as_buffer(), kind) for i, kind in enumerate([np.uint32, np.uint32, np.uint64, np.uint64, *[np.uint32] * 4], 2)
-                )
-                gathered.append((ids[doc], place.copy(), seed.copy(), key.copy()))
+                ids, doc, known_doc, mixed_doc = (_unpacked(batch.column(i)[row], kind, steps=True) for i, kind in ((1, np.int64), (2, np.uint32), (6, np.uint32), (8, np.uint32)))
+                place, seed, key, known_place, mixed_place = (_unpacked(batch.column(i)[row], kind) for i, kind in ((3, np.uint32), (4, np.uint32), (5, np.uint64), (7, np.uint32), (9, np.uint32)))
+                gathered.append((ids[doc], place, seed if len(seed) else key, key))
                 if len(known_doc):
                     yield flags(ids[known_doc], known_place, np.ones(len(known_doc), bool))
                 if len(mixed_doc):
@@ -183,9 +215,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for first, data, bounds in text_blocks(batch.column(1)):
                 found = _Sample(data, bounds)
-                yield from _entries(batch.column(0).slice(first, len(bounds) - 1), found.text, found.at - bounds[found.text], *found.keys(), parts)
+                yield from _packed_entries(_entries(batch.column(0).slice(first, len(bounds) - 1), found.text, found.at - bounds[found.text], *found.keys(), parts))
 
-    flags = staged(_compare(docs.mapInArrow(sample, ENTRY), parts), "sample-flags")
+    flags = staged(_compare(docs.mapInArrow(sample, PACKED), parts), "sample-flags")
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,10 +227,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 sizes = (found.high - found.low + 1)[asked]
                 start = np.repeat(found.low[asked] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
                 key, text = found.hashes(start, LENGTH), np.repeat(found.text[asked], sizes)
-                yield from _entries(batch.column(0).slice(first, len(bounds) - 1), text, start - bounds[text], key, key, parts)
+                yield from _packed_entries(_entries(batch.column(0).slice(first, len(bounds) - 1), text, start - bounds[text], key, key, parts))
 
     unsure = _with_flags(docs, places=flags.filter("NOT repeats")).filter("places IS NOT NULL")
-    single = staged(_compare(unsure.mapInArrow(strings, ENTRY), parts).filter("repeats"), "string-flags")
+    single = staged(_compare(unsure.mapInArrow(strings, PACKED), parts).filter("repeats"), "string-flags")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
