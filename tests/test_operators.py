@@ -13,7 +13,7 @@ from segmint.functions.columns import rnd
 from segmint.functions.dates import parse_iso_timestamp, whole_days_until
 from segmint.operators import cleaning, evaluation, reports
 from segmint.operators.hierarchical import hierarchical_labels
-from segmint.operators.kmeans import fit_kmeans, task_count
+from segmint.operators.kmeans import _means_pass, fit_kmeans, packed_points, point_count, task_count
 from segmint.operators.mixtures import COVARIANCE_TYPES, fit_mixture, mixture_labels
 from segmint.operators.pca import fit_pca
 from segmint.operators.quantiles import approx_quantiles, exact_quantiles
@@ -166,6 +166,29 @@ def test_kmeans_recovers_planted_blobs_and_keeps_its_laws(spark):
     assert list(fit.centroids[:, 0]) == sorted(fit.centroids[:, 0])
 
 
+def test_one_pass_over_packed_points_serves_all_restarts(spark):
+    """Whole numbers, so that many points lie between two centres; these belong to the first."""
+    rng = np.random.default_rng(9)
+    x = rng.integers(0, 5, (3000, 2)).astype(float)
+    source, computed = spark.createDataFrame(x.tolist(), "a double, b double").repartition(5), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for pdf in batches:
+            computed.add(len(pdf))
+            yield pdf
+
+    points = packed_points(source.mapInPandas(counted, "a double, b double"), ["a", "b"])
+    centres = {3: np.array([[0.0, 0.0], [4.0, 4.0], [0.0, 4.0]]), 8: np.array([[1.0, 1.0], [3.0, 1.0], [90.0, 90.0]])}
+    got = _means_pass(points, 2, 3, centres)
+    assert point_count(points) == computed.value == len(x)
+    for run, (sizes, sums, cost) in got.items():
+        d2 = ((x[:, None] - centres[run][None]) ** 2).sum(axis=2)
+        nearest = d2.argmin(axis=1)
+        assert sizes.tolist() == np.bincount(nearest, minlength=3).tolist()
+        assert np.allclose(sums, [x[nearest == j].sum(axis=0) for j in range(3)]) and np.isclose(cost, d2.min(axis=1).sum())
+    points.unpersist()
+
+
 def test_merging_follows_each_linkage(spark):
     """3 is nearer to the group of 0 and 1 by mean distance, but nearer to 5.7 by the others."""
     points = spark.createDataFrame([(0.0,), (1.0,), (3.0,), (5.7,)], "x double")
