@@ -1,12 +1,14 @@
 """Text quality by a language model of trusted documents and by words of toxic ones.
 
-The model is an interpolated modified Kneser-Ney model over the last few characters.
-Characters are folded to 32 symbols, so the count table has at most 32 ** ORDER
-entries however large the corpus is. Every task counts its share of the trusted text,
-the shares are joined by n-gram, and the finished table goes to every task, which
-scores whole documents. A document is rejected when its average, its least likely
-passage or its most toxic word is beyond that of nearly all trusted documents of its
-language, so neither a bad passage nor a single slur is lost in a long good text.
+The model is an interpolated modified Kneser-Ney model over the last few bytes of UTF-8,
+so it tells characters of every script apart. N-grams are counted in a table with one row
+each. Their probabilities come from grouping it by context and joining it with that of the
+next shorter n-grams, and reach the documents by a join. The most frequent n-grams, a
+bounded number, go to every task instead, so only rare ones are shuffled.
+
+A document is rejected when its average, its least likely passage or its most toxic word
+is beyond that of nearly all trusted documents of its language, so neither a bad passage
+nor a single slur is lost in a long good text.
 """
 
 from __future__ import annotations
@@ -15,25 +17,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmint.llm.row_ids import GIVEN_ID, judged_by_row
 from segmint.llm.staging import id_list, staged
 from segmint.llm.text_arrays import LOWER, find_words, text_blocks
 
-ORDER = 4
-SYMBOL_BITS = 5
-SYMBOLS = 1 << SYMBOL_BITS
-
-#: UTF-8 byte to symbol: a-z, then capitals, white space, digits, sentence marks, other marks, bytes of other characters.
-SYMBOL = np.full(256, 30, np.uint32)
-SYMBOL[97:123] = np.arange(26)
-SYMBOL[65:91] = 26
-SYMBOL[[0x20, *range(0x09, 0x0E)]] = 27
-SYMBOL[48:58] = 28
-SYMBOL[list(b".,'")] = 29
-SYMBOL[128:] = 31
+#: Bytes of an n-gram. Its code holds them in one number, the last byte lowest.
+ORDER = 5
+#: Models: of the trusted documents of half 0, of half 1 and of both.
+MODELS = ("first", "second", "both")
+#: N-grams whose costs go to every task, 20 bytes each.
+FREQUENT_GRAMS = 1 << 19
+#: Different n-grams that a counting task holds before it hands them on.
+HELD_GRAMS = 1 << 20
+#: The arrays over a block of texts take more room here than elsewhere.
+TEXT_BYTES = 1 << 19
 
 #: Share of a language's trusted documents within each of its limits.
 QUANTILE = 0.995
@@ -41,8 +41,9 @@ QUANTILE = 0.995
 LEAST_TRUSTED = 100
 #: Averages over fewer bytes than this scatter more by chance than from text to text.
 SCATTER_BYTES = 1000
-#: Bytes of a passage.
+#: Bytes of a passage, and how far apart passages begin.
 PASSAGE_BYTES = 50
+PASSAGE_STEP = 10
 #: Standard errors by which a word's log odds of standing in a toxic document are lowered.
 ERRORS = 2.0
 #: A word is toxic if it is still this many times as frequent in toxic documents as in trusted ones.
@@ -54,52 +55,101 @@ PLAIN[[i for i in range(128) if not chr(i).isalnum()]] = 0x20
 
 
 def _grams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The n-gram code that ends at each byte. Each text starts as if after white space."""
-    symbols = SYMBOL[data]
+    """The code of the n-gram that ends at each byte. Each text starts as if after white space."""
     at = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
-    codes = symbols.copy()
+    codes = data.astype(np.int64)
     for back in range(1, ORDER):
-        earlier = np.full(len(data), SYMBOL[0x20], np.uint32)
-        earlier[back:] = symbols[:-back] if back < len(data) else symbols[:0]
-        earlier[at < back] = SYMBOL[0x20]
-        codes |= earlier << np.uint32(SYMBOL_BITS * back)
+        earlier = np.full(len(data), 0x20, np.int64)
+        earlier[back:] = data[:-back] if back < len(data) else data[:0]
+        earlier[at < back] = 0x20
+        codes |= earlier << 8 * back
     return codes
 
 
-def count_grams(texts: DataFrame, text: str = "text") -> np.ndarray:
-    """How often each n-gram occurs in all texts, by its code."""
+def count_grams(texts: DataFrame, text: str = "text") -> DataFrame:
+    """How often each n-gram occurs: in all texts (`uses`) and for each of MODELS in the texts it learns from.
+
+    The column `half` is 0 or 1 for texts to learn from, and null for others.
+    """
+    kind_at = 8 * ORDER
+
+    def summed(parts: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(parts).group_by("gram", use_threads=False).aggregate([("n", "sum")]).rename_columns(["gram", "n"])
+
+    def ready(counts: pa.Table) -> Iterator[pa.RecordBatch]:
+        grams = counts["gram"].to_numpy()
+        counted = pa.table({"gram": grams & ((1 << kind_at) - 1), "half": (grams >> kind_at).astype(np.int32), "n": counts["n"]})
+        yield from counted.to_batches(max_chunksize=1 << 16)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SYMBOLS**ORDER, np.int64)
+        held, rows = [], 0
         for batch in batches:
-            for _, data, bounds in text_blocks(batch.column(0)):
-                counts += np.bincount(_grams(data, bounds), minlength=len(counts))
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["gram", "n"])
-
-    counts = np.zeros(SYMBOLS**ORDER, np.int64)
-    joined = texts.select(text).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    counts[joined["gram"].to_numpy(np.int64)] = joined["n"]
-    return counts
+            half = batch.column(0).fill_null(2).to_numpy().astype(np.int64)
+            for first, data, bounds in text_blocks(batch.column(1), TEXT_BYTES):
+                kinds = np.repeat(half[first : first + len(bounds) - 1], np.diff(bounds))
+                grams, n = np.unique(_grams(data, bounds) | kinds << kind_at, return_counts=True)
+                held.append(pa.table({"gram": grams, "n": n}))
+                rows += len(grams)
+                if rows > 2 * HELD_GRAMS:
+                    held = [summed(held)]
+                    rows = len(held[0])
+                    if rows > HELD_GRAMS:
+                        yield from ready(held[0])
+                        held, rows = [], 0
+        if held:
+            yield from ready(summed(held))
+
+    counted = texts.select("half", text).mapInArrow(count, "gram long, half int, n long")
+    learnt = {"first": F.col("half") == 0, "second": F.col("half") == 1, "both": F.col("half") < 2}
+    return counted.groupBy("gram").agg(F.sum("n").alias("uses"), *[F.sum(F.when(learnt[m], F.col("n")).otherwise(0)).alias(m) for m in MODELS])
+
+
+def _discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
+    """What is taken from counts of one, two and more, by how many n-grams have counts of one to four."""
+    n1, n2, n3, n4 = (max(1, n or 0) for n in (n1, n2, n3, n4))
+    y = n1 / (n1 + 2 * n2)
+    return [min(max(i - (i + 1) * y * b / a, 0.1), i) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Probability of the last symbol of every n-gram after the others.
+def kneser_ney(counts: DataFrame, order: int = ORDER, models: tuple[str, ...] = MODELS) -> DataFrame:
+    """`counts` with the probability of each n-gram's last byte after the others in place of its count, for each model.
 
-    Orders below the highest count in how many contexts a gram occurs. Counts of one,
-    two and more have discounts of their own, estimated from the counts of counts.
+    N-grams with a count of 0 get theirs from shorter ones. Orders below the highest count
+    in how many contexts an n-gram occurs. Counts of one, two and more have discounts of
+    their own, estimated from the counts of counts.
     """
-    lower = np.full(1, 1 / SYMBOLS) if len(counts) == SYMBOLS else kneser_ney((counts.reshape(SYMBOLS, -1) > 0).sum(0))
-    n1, n2, n3, n4 = (max(1, int((counts == i).sum())) for i in range(1, 5))
-    y = n1 / (n1 + 2 * n2)
-    discounts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
-    taken = np.minimum(discounts[np.minimum(counts, 3)], counts)
-    by_context = counts.reshape(-1, SYMBOLS)
-    total = by_context.sum(1, keepdims=True)
-    left = np.where(total > 0, taken.reshape(-1, SYMBOLS).sum(1, keepdims=True) / np.maximum(total, 1), 1.0)
-    own = (by_context - taken.reshape(-1, SYMBOLS)) / np.maximum(total, 1)
-    suffix = np.resize(lower, len(counts)).reshape(-1, SYMBOLS)
-    return (own + left * suffix).ravel()
+    counts = staged(counts, f"grams-of-{order}")
+    having = counts.agg(*[F.count_if(F.col(m) == i).alias(f"{m}{i}") for m in models for i in range(1, 5)]).first()
+    context = Window.partitionBy(F.shiftrightunsigned("gram", 8))
+    parts = {}
+    for m in models:
+        one, two, more = _discounts(*[having[f"{m}{i}"] for i in range(1, 5)])
+        n = F.col(m)
+        taken = F.when(n == 0, 0.0).when(n == 1, one).when(n == 2, two).otherwise(more)
+        total = F.sum(n).over(context)
+        parts[f"{m} own"] = F.when(total > 0, (n - taken) / total).otherwise(0.0)
+        parts[f"{m} left"] = F.when(total > 0, F.sum(taken).over(context) / total).otherwise(1.0)
+    others = [c for c in counts.columns if c not in models]
+    own = counts.select(*others, *[part.alias(name) for name, part in parts.items()])
+    if order == 1:
+        return own.select(*others, *[(F.col(f"{m} own") + F.col(f"{m} left") / 256).alias(m) for m in models])
+    suffix = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1))
+    contexts = counts.groupBy(suffix.alias("gram")).agg(*[F.count_if(F.col(m) > 0).alias(m) for m in models])
+    shorter = kneser_ney(contexts, order - 1, models).withColumnRenamed("gram", "suffix")
+    return own.withColumn("suffix", suffix).join(shorter, "suffix").select(*others, *[(F.col(f"{m} own") + F.col(f"{m} left") * F.col(m)).alias(m) for m in models])
+
+
+def split_by_use(costs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The most frequent n-grams, at most FREQUENT_GRAMS, and the others."""
+    level = F.floor(F.log2("uses") * 8)
+    least, room = None, FREQUENT_GRAMS
+    for row in sorted(costs.groupBy(level.alias("level")).count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row.level
+    frequent = F.lit(False) if least is None else level >= least
+    return costs.filter(frequent), costs.filter(~frequent)
 
 
 def count_documents_with_words(texts: DataFrame, text: str = "text") -> DataFrame:
@@ -156,41 +206,110 @@ def _highest(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return highest
 
 
-def _passage_costs(sums: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Cost of the costliest PASSAGE_BYTES bytes of each text, or of the whole of a shorter one."""
-    begin = np.arange(len(sums) - 1)
-    end = np.repeat(bounds[1:], np.diff(bounds))
-    first = np.repeat(bounds[:-1], np.diff(bounds))
-    inside = (begin + PASSAGE_BYTES <= end) | (begin == first)
-    return _highest(np.where(inside, sums[np.minimum(begin + PASSAGE_BYTES, end)] - sums[begin], -np.inf), bounds)
+def _steps(sums: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cost of every PASSAGE_STEP bytes of each text, from running sums, and where each text's steps begin."""
+    step_bounds = np.concatenate([[0], np.cumsum(-(-np.diff(bounds) // PASSAGE_STEP))])
+    n = np.diff(step_bounds)
+    begin = np.arange(step_bounds[-1]) * PASSAGE_STEP + np.repeat(bounds[:-1] - step_bounds[:-1] * PASSAGE_STEP, n)
+    return sums[np.minimum(begin + PASSAGE_STEP, np.repeat(bounds[1:], n))] - sums[begin], step_bounds
+
 
+def _passage_costs(steps: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Cost of the costliest passage of each text, or of the whole of a shorter one."""
+    sums = np.concatenate([[0.0], np.cumsum(steps, dtype=np.float64)])
+    begin, width = np.arange(len(steps)), PASSAGE_BYTES // PASSAGE_STEP
+    first, end = (np.repeat(b, np.diff(bounds)) for b in (bounds[:-1], bounds[1:]))
+    inside = (begin + width <= end) | (begin == first)
+    return _highest(np.where(inside, sums[np.minimum(begin + width, end)] - sums[begin], -np.inf), bounds)
 
-def score_texts(docs: DataFrame, cost: np.ndarray, toxic: tuple[np.ndarray, np.ndarray], text: str = "text") -> DataFrame:
+
+def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+
+
+MEASURES = "n_bytes long, total_cost double, passage_cost double, toxicity double"
+
+
+def score_texts(docs: DataFrame, costs: DataFrame, toxic: list[tuple[np.ndarray, np.ndarray]], text: str = "text") -> DataFrame:
     """Every row's other columns with what is measured over the whole text.
 
     These are `n_bytes`, `total_cost` (the summed cost of its n-grams), `passage_cost`
     (that of its costliest passage) and `toxicity` (that of its most toxic word, or 0).
+    The column `model` says which of MODELS judges the row; `costs` has what each n-gram
+    costs in it, and `toxic` its toxic words.
     """
-    table = docs.sparkSession.sparkContext.broadcast((cost.astype(np.float32), *toxic))
+    frequent, rare = split_by_use(costs)
+    known = frequent.select("gram", *MODELS).orderBy("gram").toArrow()
+    table = docs.sparkSession.sparkContext.broadcast((known["gram"].to_numpy(), np.stack([known[m].to_numpy() for m in MODELS], axis=1), toxic))
+    del known
+    docs = docs.withColumn("row", F.monotonically_increasing_id())
     others = [c for c in docs.columns if c != text]
+    model_at = others.index("model")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cost, toxic, evidence = table.value
+        grams, cost, toxic = table.value
         for batch in batches:
-            measured = [(np.zeros(0, np.int64), *[np.zeros(0)] * 3)]
-            for _, data, bounds in text_blocks(batch.column(len(others))):
-                sums = np.concatenate([[0.0], np.cumsum(cost[_grams(data, bounds)], dtype=np.float64)])
+            models = batch.column(model_at).to_numpy()
+            for begin, data, bounds in text_blocks(batch.column(len(others)), TEXT_BYTES):
+                n, model = len(bounds) - 1, models[begin : begin + len(bounds) - 1]
+                codes = _grams(data, bounds)
+                at = np.minimum(np.searchsorted(grams, codes), max(0, len(grams) - 1))
+                missing = np.flatnonzero(grams[at] != codes) if len(grams) else np.arange(len(codes))
+                each = cost[at, np.repeat(model, np.diff(bounds))] if len(grams) else np.zeros(len(codes), np.float32)
+                each[missing] = 0
+                sums = np.concatenate([[0.0], np.cumsum(each, dtype=np.float64)])
+                steps, step_bounds = _steps(sums, bounds)
+
+                # Texts with rare n-grams keep the costs of their steps until those are known.
+                missing_bounds = np.searchsorted(missing, bounds)
+                waits = np.diff(missing_bounds) > 0
+                place = (missing - np.repeat(bounds[:-1], np.diff(missing_bounds))) // PASSAGE_STEP
+                kept = np.repeat(waits, np.diff(step_bounds))
+                kept_bounds = np.concatenate([[0], np.cumsum(np.where(waits, np.diff(step_bounds), 0))])
+
                 words = find_words(PLAIN[data], bounds)
-                found = np.zeros(len(words.hashes))
-                if len(toxic):
-                    at = np.minimum(np.searchsorted(toxic, words.hashes), len(toxic) - 1)
-                    found = np.where(toxic[at] == words.hashes, evidence[at], 0.0)
-                measured.append((np.diff(bounds), sums[bounds[1:]] - sums[bounds[:-1]], _passage_costs(sums, bounds), _highest(found, words.bounds)))
-            columns = [*batch.columns[: len(others)], *(pa.array(np.concatenate(c)) for c in zip(*measured))]
-            yield pa.RecordBatch.from_arrays(columns, [*others, "n_bytes", "total_cost", "passage_cost", "toxicity"])
+                found, judge = np.zeros(len(words.hashes)), np.repeat(model, np.diff(words.bounds))
+                for m, (hashes, evidence) in enumerate(toxic):
+                    mine = np.flatnonzero(judge == m)
+                    if len(hashes) and len(mine):
+                        nearest = np.minimum(np.searchsorted(hashes, words.hashes[mine]), len(hashes) - 1)
+                        found[mine] = np.where(hashes[nearest] == words.hashes[mine], evidence[nearest], 0.0)
+                measured = np.diff(bounds), sums[bounds[1:]] - sums[bounds[:-1]], _passage_costs(steps, step_bounds), _highest(found, words.bounds)
+                waiting = _lists(steps[kept].astype(np.float32), kept_bounds), _lists(codes[missing], missing_bounds), _lists(place.astype(np.int32), missing_bounds)
+                columns = [*(c.slice(begin, n) for c in batch.columns[: len(others)]), *map(pa.array, measured), *waiting]
+                yield pa.RecordBatch.from_arrays(columns, [*others, "n_bytes", "total_cost", "passage_cost", "toxicity", "steps", "grams", "places"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(others).schema)
-    return docs.select(*others, text).mapInArrow(score, f"{schema}, n_bytes long, total_cost double, passage_cost double, toxicity double")
+    scored = docs.select(*others, text).mapInArrow(score, f"{schema}, {MEASURES}, steps array<float>, grams array<long>, places array<int>")
+    scored = staged(scored, "text-scores")
+    waiting = scored.filter(F.size("grams") > 0)
+    done = scored.filter(F.size("grams") == 0).drop("row", "steps", "grams", "places")
+    return done.unionByName(_add_rare(waiting, rare).select(done.columns))
+
+
+def _add_rare(waiting: DataFrame, costs: DataFrame) -> DataFrame:
+    """The texts that wait for their rare n-grams, with the costs of these added."""
+    wanted = waiting.select("row", "model", F.explode(F.arrays_zip("grams", "places")).alias("g")).select("row", "model", "g.*").withColumnRenamed("grams", "gram")
+    cost = F.element_at(F.array(*MODELS), F.col("model") + 1)
+    by_place = wanted.join(costs, "gram").groupBy("row", "places").agg(F.sum(cost).alias("cost"))
+    found = by_place.groupBy("row").agg(F.collect_list(F.struct("places", "cost")).alias("found"))
+    joined = waiting.drop("grams", "places").join(found, "row").withColumn("places", F.col("found.places")).withColumn("costs", F.col("found.cost")).drop("found")
+    names = joined.columns
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps, places, costs = (batch.column(names.index(c)) for c in ("steps", "places", "costs"))
+            bounds = np.concatenate([[0], np.cumsum(steps.value_lengths().to_numpy())])
+            owner = np.repeat(np.arange(len(steps)), places.value_lengths().to_numpy())
+            each = steps.flatten().to_numpy().astype(np.float64)
+            each[bounds[owner] + places.flatten().to_numpy()] += costs.flatten().to_numpy()
+            added = np.bincount(owner, costs.flatten().to_numpy(), len(steps))
+            columns = dict(zip(names, batch.columns))
+            columns["total_cost"] = pa.array(columns["total_cost"].to_numpy() + added)
+            columns["passage_cost"] = pa.array(_passage_costs(each, bounds))
+            yield pa.RecordBatch.from_arrays([*columns.values()], names)
+
+    return joined.mapInArrow(add, joined.schema)
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -206,18 +325,18 @@ def classify_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text")
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int")
-    trusted, toxic = (
-        docs.join(id_list(labels.filter(kind).select("doc_id")), "doc_id", "left_semi").withColumn("half", half)
-        for kind in ("quality = 1 AND coalesce(toxic, 0) = 0", "toxic = 1")
-    )
-    halves = [trusted.filter(F.col("half") == i).drop("half") for i in (0, 1)]
-    counts = [count_grams(texts) for texts in halves]
-    *words, all_words = toxic_words(toxic, trusted)
-    scores = staged(score_texts(docs, -np.log(kneser_ney(counts[0] + counts[1])), all_words), "text-scores")
-
-    # Each half is scored by the model of the other, as texts that a model has not seen.
-    unseen = [score_texts(texts, -np.log(kneser_ney(n)), w) for texts, n, w in zip(halves, reversed(counts), reversed(words))]
-    known = staged(unseen[0].unionByName(unseen[1]).filter("n_bytes > 0").drop("doc_id"), "trusted-scores")
+    trusted_ids, toxic_ids = (id_list(labels.filter(kind).select("doc_id")) for kind in ("quality = 1 AND coalesce(toxic, 0) = 0", "toxic = 1"))
+    trusted, toxic = (docs.join(ids, "doc_id", "left_semi").withColumn("half", half) for ids in (trusted_ids, toxic_ids))
+    marked = docs.join(trusted_ids.withColumn("trusted", F.lit(True)), "doc_id", "left").withColumn("half", F.when(F.col("trusted"), half))
+    probabilities = kneser_ney(count_grams(marked))
+    costs = staged(probabilities.select("gram", "uses", *[(-F.log(m)).cast("float").alias(m) for m in MODELS]), "gram-costs")
+
+    # Each half is also scored by the model of the other, as texts that a model has not seen.
+    unseen = trusted.withColumn("model", 1 - F.col("half")).drop("half")
+    scored = score_texts(docs.withColumn("model", F.lit(MODELS.index("both"))).unionByName(unseen), costs, toxic_words(toxic, trusted))
+    scored = staged(scored, "all-scores")
+    scores = scored.filter(F.col("model") == MODELS.index("both")).drop("model")
+    known = scored.filter((F.col("model") != MODELS.index("both")) & (F.col("n_bytes") > 0)).drop("doc_id", "model")
     middle = F.percentile_approx(F.col("total_cost") / F.col("n_bytes"), 0.5, 10_000).alias("middle")
     typical = staged(known.rollup("lang").agg(middle), "typical-costs")
     everywhere = typical.filter("lang IS NULL").select(F.col("middle").alias("all_middle"))
