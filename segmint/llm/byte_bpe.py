@@ -73,6 +73,19 @@ class _State:
 NOTHING = -1
 
 
+class _Halves(dict):
+    """Token to the two tokens whose merge made it; nothing for a single byte; more if merging never makes it."""
+
+    def __init__(self, ranks: dict[bytes, int], bytes_of: dict[int, bytes]):
+        super().__init__()
+        self.ranks, self.bytes_of = ranks, bytes_of
+
+    def __missing__(self, token: int) -> tuple[int, ...]:
+        parts = merge(self.bytes_of[token], self.ranks, token)
+        self[token] = made_of = tuple(map(self.ranks.__getitem__, parts)) if len(parts) > 1 else ()
+        return made_of
+
+
 class Transducer:
     """Maps the bytes of one piece of text to its BPE tokens, given and returned as ranks."""
 
@@ -81,7 +94,7 @@ class Transducer:
         self.max_states = max_states
         self.past_ranks = max(ranks.values(), default=0) + 1
         self.bytes_of = {rank: token for token, rank in ranks.items()}
-        self.halves: dict[int, tuple[int, ...]] = {}
+        self.halves = _Halves(ranks, self.bytes_of)
         self.trie, self.token_at = self._trie_of_tokens()
         self.reset()
 
@@ -105,27 +118,19 @@ class Transducer:
         self.fits: dict[tuple[int, int], bool] = {}
         gc.collect()  # states refer to each other
 
-    def _merged_from(self, token: int) -> tuple[int, ...]:
-        """The two tokens whose merge made `token`; nothing for a single byte; more if merging never makes it."""
-        known = self.halves.get(token)
-        if known is None:
-            parts = merge(self.bytes_of[token], self.ranks, token)
-            known = self.halves[token] = tuple(map(self.ranks.__getitem__, parts)) if len(parts) > 1 else ()
-        return known
-
     def _may_follow(self, left: int, right: int) -> bool:
         """Whether merging the joined bytes gives back exactly these two tokens.
 
         Undoes the merges next to the boundary, latest first. The tokens stand
         unless the parts facing each other would have merged before that.
         """
-        if len(self._merged_from(right)) > 2:
+        ranks, bytes_of, halves, before = self.ranks, self.bytes_of, self.halves, self.past_ranks
+        if len(halves[right]) > 2:
             return False
-        ranks, bytes_of, merged_from, before = self.ranks, self.bytes_of, self._merged_from, self.past_ranks
         while left != NOTHING:
             if ranks.get(bytes_of[left] + bytes_of[right], before) < before:
                 return False
-            of_left, of_right = merged_from(left), merged_from(right)
+            of_left, of_right = halves[left], halves[right]
             if of_left and (left > right or not of_right):
                 before, left = left, of_left[1]
             elif of_right:
@@ -169,13 +174,29 @@ class Transducer:
         arc = state.arcs[byte] = (target, first[:shared])
         return arc
 
+    def _last_tokens(self, state: _State, byte: int) -> tuple[int, ...]:
+        """The tokens not yet emitted if the piece ends with `byte`. That takes no new state."""
+        next_place, token_at, known = self.trie.get, self.token_at, self.fits
+        for place, before, pending in state.open:
+            place = next_place(place << 8 | byte)
+            if place is not None:
+                token = token_at[place]
+                if token is not None:
+                    fits = known.get((before, token))
+                    if fits is None:
+                        fits = known[before, token] = self._may_follow(before, token)
+                    if fits:
+                        return (*pending, token)
+        raise ValueError(f"no token for byte {byte}")
+
     def encode(self, piece: bytes) -> list[int]:
         state, out = self.start, []
-        for byte in piece:
+        for byte in piece[:-1]:
             state, certain = state.arcs.get(byte) or self._arc(state, byte)
             if certain:
                 out += certain
-        out += state.open[-1][2]
+        if piece:
+            out += self._last_tokens(state, piece[-1])
         return out
 
 
